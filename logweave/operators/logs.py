@@ -22,9 +22,11 @@ from logweave.functions.accesslog import (
 
 def events_to_lines(events: DataFrame) -> DataFrame:
     """record_id, arrival_ts, source and the UTF-8 line of each event (null body
-    gives a null line). Bytes that are valid UTF-8 decode unchanged."""
+    gives a null line). Bytes that are valid UTF-8 decode unchanged. Any other
+    columns of ``events`` follow."""
+    extra = [c for c in events.columns if c not in ("record_id", "arrival_ts", "source", "body")]
     return events.select(
-        "record_id", "arrival_ts", "source", decode_body(F.col("body")).alias("line")
+        "record_id", "arrival_ts", "source", decode_body(F.col("body")).alias("line"), *extra
     )
 
 

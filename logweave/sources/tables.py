@@ -8,7 +8,8 @@ holds ``<name>.parquet`` (a file or a directory of part files).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 EVENT_SCHEMA = T.StructType(
@@ -90,7 +91,18 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
+def row_uid() -> Column:
+    """A stable identity for each stored row: a hash of its file and its row
+    index in that file. Exact duplicate rows still get distinct ids, and a
+    rerun over the same files gives the same ids."""
+    return F.concat_ws(
+        ":",
+        F.hex(F.xxhash64(F.col("_metadata.file_path"))),
+        F.col("_metadata.row_index").cast("string"),
+    )
+
+
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True, with_row_uid: bool = False) -> DataFrame:
     """Read one table with its fixed schema.
 
     Parquet splits only at row-group boundaries, so a table stored as a few
@@ -101,6 +113,8 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True)
     round-robin) keeps the spread deterministic when a task is retried.
     """
     df = spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    if with_row_uid:
+        df = df.select("*", row_uid().alias("row_uid"))
     if spread:
         cores = spark.sparkContext.defaultParallelism
         if df.rdd.getNumPartitions() < cores:
