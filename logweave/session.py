@@ -47,6 +47,31 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python workers by adding
+    a zip of it to the session (once per Spark context)."""
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    key = id(sc._jsc)
+    if key in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    zip_path = os.path.join(tempfile.mkdtemp(prefix="logweave-pkg-"), "logweave.zip")
+    with zipfile.ZipFile(zip_path, "w") as zf:
+        for base, _dirs, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(base, f)
+                    zf.write(full, os.path.join("logweave", os.path.relpath(full, pkg_dir)))
+    sc.addPyFile(zip_path)
+    _SHIPPED.add(key)
+
+
 def local_session(app: str = "logweave", cores: int = 8) -> SparkSession:
     """A local session with the settings the jobs expect: UTC session time zone,
     adaptive execution and a shuffle width fitted to the core count."""

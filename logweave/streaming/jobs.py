@@ -231,7 +231,7 @@ def latest_report_job(
     from logweave.sources.tables import STORE_SCHEMA
     from pyspark.sql import types as T
 
-    schema = T.StructType([STORE_SCHEMA[c] for c in keyed.STORE_COLUMNS]).add("batch_id", "bigint")
+    schema = T.StructType([STORE_SCHEMA[c] for c in keyed.STORE_COLUMNS]).add("batch_id", T.LongType())
     new_writes = spark.readStream.schema(schema).parquet(f"{store_root}/writes")
 
     def refresh(_batch: DataFrame, _batch_id: int) -> None:
