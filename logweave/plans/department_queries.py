@@ -40,3 +40,36 @@ def malformed_files(spark: SparkSession, files_folder: str) -> DataFrame:
     from logweave.sources.files import json_documents
 
     return departments.malformed_documents(json_documents(spark, files_folder))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the raw tables, for tests.
+
+_DEPARTMENT_ROWS_CTE = """
+docs AS (SELECT doc_id, CAST(body AS JSON) AS j FROM dept_docs WHERE body IS NOT NULL AND json_valid(body)),
+elems AS (
+  SELECT doc_id, CAST(p AS INTEGER) AS pos, json_extract(j, '$[' || p || ']') AS o
+  FROM docs, range(CAST(CASE WHEN json_type(j) = 'ARRAY' THEN json_array_length(j) ELSE 0 END AS BIGINT)) AS t(p)
+  UNION ALL
+  SELECT doc_id, 0, j FROM docs WHERE json_type(j) = 'OBJECT'),
+objs AS (SELECT * FROM elems WHERE json_type(o) = 'OBJECT'),
+rows AS (
+  SELECT doc_id, pos,
+    CASE WHEN json_type(o, '$.Name') = 'VARCHAR' THEN json_extract_string(o, '$.Name') END AS Name,
+    CASE WHEN json_type(o, '$.No_Of_Emp') IN ('UBIGINT', 'BIGINT') THEN CAST(json_extract(o, '$.No_Of_Emp') AS BIGINT)
+         WHEN json_type(o, '$.No_Of_Emp') = 'DOUBLE'
+              AND CAST(json_extract(o, '$.No_Of_Emp') AS DOUBLE) = floor(CAST(json_extract(o, '$.No_Of_Emp') AS DOUBLE))
+         THEN CAST(CAST(json_extract(o, '$.No_Of_Emp') AS DOUBLE) AS BIGINT) END AS No_Of_Emp,
+    CASE WHEN json_type(o, '$.No_Of_Supervisors') IN ('UBIGINT', 'BIGINT') THEN CAST(json_extract(o, '$.No_Of_Supervisors') AS BIGINT)
+         WHEN json_type(o, '$.No_Of_Supervisors') = 'DOUBLE'
+              AND CAST(json_extract(o, '$.No_Of_Supervisors') AS DOUBLE) = floor(CAST(json_extract(o, '$.No_Of_Supervisors') AS DOUBLE))
+         THEN CAST(CAST(json_extract(o, '$.No_Of_Supervisors') AS DOUBLE) AS BIGINT) END AS No_Of_Supervisors
+  FROM objs)"""
+JSON_SCAN_SQL = "WITH" + _DEPARTMENT_ROWS_CTE + "\nSELECT doc_id, pos, Name, No_Of_Emp, No_Of_Supervisors FROM rows"
+PROJECT_COLUMNS_SQL = "WITH" + _DEPARTMENT_ROWS_CTE + "\nSELECT doc_id, pos, Name, No_Of_Emp FROM rows"
+GLOBAL_SUM_SQL = "WITH" + _DEPARTMENT_ROWS_CTE + "\nSELECT CAST(sum(No_Of_Emp) AS BIGINT) AS total_emp FROM rows"
+SQL_OVER_VIEW_SQL = (
+    "WITH" + _DEPARTMENT_ROWS_CTE
+    + "\nSELECT Name, count(*) AS n_rows, CAST(sum(No_Of_Emp) AS BIGINT) AS total_emp, "
+    "CAST(sum(No_Of_Supervisors) AS BIGINT) AS total_sup FROM rows GROUP BY Name"
+)

@@ -94,3 +94,35 @@ def campus_graph_job(spark: SparkSession, folder: str) -> DataFrame:
 
     ensure_checkpoint_dir(spark)
     return jobs.summary(jobs.campus_graph_job(spark, folder, work_dir(spark, "campus_graph_job")))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the raw tables, for tests.
+
+_VERTICES_CTE = """
+ids AS (SELECT node_id AS id, attr FROM campus_nodes
+        UNION ALL SELECT src, NULL FROM campus_links
+        UNION ALL SELECT dst, NULL FROM campus_links),
+v AS (SELECT id, min(attr) AS attr FROM ids GROUP BY id)"""
+GRAPH_BUILD_SQL = "WITH" + _VERTICES_CTE + "\nSELECT id, attr FROM v"
+GRAPH_COUNTS_SQL = (
+    "WITH" + _VERTICES_CTE
+    + "\nSELECT (SELECT count(*) FROM v) AS n_vertices, (SELECT count(*) FROM campus_links) AS n_edges"
+)
+GRAPH_TRIPLETS_SQL = (
+    "WITH" + _VERTICES_CTE
+    + "\nSELECT e.src, e.dst, e.label, s.attr AS src_attr, d.attr AS dst_attr FROM campus_links e "
+    "JOIN v s ON s.id = e.src JOIN v d ON d.id = e.dst"
+)
+GRAPH_IN_NEIGHBORS_SQL = GRAPH_TRIPLETS_SQL + " WHERE lower(d.attr) = lower('Math')"
+UNION_ALL_SQL = (
+    "SELECT src, dst, label FROM campus_links WHERE label = 'teaches' "
+    "UNION ALL SELECT src, dst, label FROM campus_links WHERE label <> 'teaches'"
+)
+SUBJECT_ENROLLMENT_COUNTS_SQL = (
+    "WITH" + _VERTICES_CTE
+    + "\nSELECT e.dst AS subject_id, v.attr AS subject, "
+    "count(DISTINCT e.src) FILTER (WHERE lower(e.label) = 'enrolled') AS n_students, "
+    "count(DISTINCT e.src) FILTER (WHERE lower(e.label) = 'teaches') AS n_teachers "
+    "FROM campus_links e JOIN v ON v.id = e.dst GROUP BY e.dst, v.attr"
+)

@@ -26,3 +26,27 @@ def store_write_time(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_requests(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     return keyed.latest_requests(current_rows(spark, folder), n)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the raw tables, for tests.
+
+_CURRENT_CTE = """
+current AS (
+  SELECT ip, date, record_id, write_time_us, client, "user", method, request, protocol, respcode, size
+  FROM (SELECT *, row_number() OVER (PARTITION BY ip, date ORDER BY write_time_us DESC, record_id DESC) AS rn
+        FROM log_store)
+  WHERE rn = 1)"""
+STORE_SCAN_SQL = "WITH" + _CURRENT_CTE + "\nSELECT * FROM current"
+STORE_COMPACTION_SQL = STORE_SCAN_SQL
+STORE_SCAN_FILTERED_SQL = "WITH" + _CURRENT_CTE + "\nSELECT ip FROM current WHERE method = 'GET'"
+STORE_WRITE_TIME_SQL = (
+    "WITH" + _CURRENT_CTE
+    + "\nSELECT ip, date, method, write_time_us, make_timestamp((write_time_us // 1000) * 1000) AS time FROM current"
+)
+LATEST_REQUESTS_SQL = (
+    "WITH" + _CURRENT_CTE + ",\n"
+    "ranked AS (SELECT ip, date, method, make_timestamp((write_time_us // 1000) * 1000) AS time, "
+    "row_number() OVER (ORDER BY (write_time_us // 1000) DESC, ip, date) AS rank FROM current WHERE method = 'GET')\n"
+    "SELECT CAST(rank AS INTEGER) AS rank, ip, date, method, time FROM ranked WHERE rank <= 10"
+)
