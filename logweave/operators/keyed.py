@@ -126,8 +126,9 @@ def _numbered(spark: SparkSession, path: str, prefix: str) -> list[int]:
 
 
 def seed_store(rows: DataFrame, root: str) -> None:
-    """Start a store from an existing table of writes (snapshot before batch 0)."""
-    rows.select(*STORE_COLUMNS).write.mode("overwrite").parquet(f"{root}/snapshots/upto=-1")
+    """Start a store from an existing table of writes; they become the write
+    batch before the first streamed batch (batch -1)."""
+    write_batch(rows, -1, root)
 
 
 def write_batch(rows: DataFrame, batch_id: int, root: str) -> None:
