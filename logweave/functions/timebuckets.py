@@ -48,7 +48,12 @@ def fill_grid(counts: DataFrame, key: str, width_s: float, fill: dict[str, int])
     The bucket list is generated from the one-row min/max of ``counts`` in two
     steps (blocks of 4,096 buckets, then the buckets of each block), so no large
     array is ever built; its size depends on the time span, not on the data.
+    ``counts`` (one row per bucket) is checkpointed first, so the bounds and
+    the join read it from storage and the input under it is computed once.
     """
+    from logweave.session import materialize
+
+    counts = materialize(counts)
     block = 4096
     step = F.expr(f"INTERVAL {_dur(width_s)}")
     block_step = F.expr(f"INTERVAL {_dur(width_s * block)}")

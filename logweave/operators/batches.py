@@ -130,9 +130,13 @@ def running_totals(counts: DataFrame, key: str, width_s: float = 10, value: str
     cumulative sum per key ordered by batch. The rows per key are bounded by the
     number of batches in the span, not by traffic.
     """
+    from logweave.session import materialize
+
     step = F.expr(f"INTERVAL {int(width_s)} seconds")
-    # One row per key; the global last batch is the maximum over those rows, so
-    # the counts are computed once and the span needs no second scan.
+    # The per-batch counts are small; checkpointing them lets the spans and the
+    # join below read them from storage instead of recomputing the input.
+    counts = materialize(counts)
+    # One row per key; the global last batch is the maximum over those rows.
     spans = counts.groupBy(key).agg(
         F.min("batch_start").alias("_first"), F.max("batch_start").alias("_last")
     )

@@ -72,6 +72,17 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(key)
 
 
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in the
+    shared checkpoint folder, so several branches of a plan read the stored
+    result instead of each recomputing it. Meant for small, aggregated frames."""
+    ensure_checkpoint_dir(df.sparkSession)
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(shared_root(df.sparkSession))
+    return df.checkpoint(eager=True)
+
+
 def local_session(app: str = "logweave", cores: int = 8) -> SparkSession:
     """A local session with the settings the jobs expect: UTC session time zone,
     adaptive execution and a shuffle width fitted to the core count."""
