@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweave.functions.timebuckets import sliding
@@ -164,3 +164,41 @@ def top_urls_per_window(parsed: DataFrame, n: int = 10, length_s: float = LENGTH
     hits = window_key_agg(parsed, "request", {"n": F.count(F.lit(1))}, length_s, slide_s)
     ranked = top_n_per_group(hits, ["window_start"], [F.col("n").desc(), F.col("request").asc()], n)
     return ranked.select("window_start", "window_end", "rank", "request", "n")
+
+
+def top_clients_per_window(parsed: DataFrame, n: int = 10, length_s: float = LENGTH_S, slide_s: float = SLIDE_S) -> DataFrame:
+    """The n busiest client addresses per window with their share of the
+    window's requests: window_start, window_end, rank, ip, n, share.
+
+    Requests are counted per window and address first (a hot client is
+    combined map-side). The window total and the rank are two window functions
+    over the same partitioning, so one shuffle serves both and no join is
+    needed; a window partition holds one row per distinct client."""
+    per_ip = window_key_agg(parsed, "ip", {"n": F.count(F.lit(1))}, length_s, slide_s)
+    by_window = Window.partitionBy("window_start")
+    ranked = per_ip.select(
+        "*",
+        F.sum("n").over(by_window).alias("_total"),
+        F.row_number().over(by_window.orderBy(F.col("n").desc(), F.col("ip").asc())).alias("rank"),
+    ).where(F.col("rank") <= n)
+    return ranked.select(
+        "window_start", "window_end", "rank", "ip", "n", (F.col("n") / F.col("_total")).alias("share")
+    )
+
+
+def late_arrivals_per_window(
+    parsed: DataFrame,
+    min_lag_s: float = 300,
+    length_s: float = LENGTH_S,
+    slide_s: float = SLIDE_S,
+) -> DataFrame:
+    """Collector lag: per arrival window and source, the parsed records whose
+    log date lies more than ``min_lag_s`` before their arrival (n_late) and the
+    largest lag in seconds. Records whose date is not a real time are left out."""
+    lag = F.unix_micros(F.col("arrival_ts")) - F.unix_micros(event_time(F.col("date")))
+    late = parsed.select("arrival_ts", "source", (lag / F.lit(1_000_000)).alias("_lag")).where(
+        F.col("_lag") > F.lit(float(min_lag_s))
+    )
+    return window_key_agg(
+        late, "source", {"n_late": F.count(F.lit(1)), "max_lag_s": F.max("_lag")}, length_s, slide_s
+    )

@@ -342,3 +342,31 @@ LOG_GRAPH_TRIPLETS_SQL = (
         )
     )
 )
+
+
+def top_clients_per_window(spark: SparkSession, folder: str) -> DataFrame:
+    return windows.top_clients_per_window(parsed(spark, folder))
+
+
+def late_arrivals_per_window(spark: SparkSession, folder: str) -> DataFrame:
+    return windows.late_arrivals_per_window(parsed(spark, folder, keep=("record_id", "arrival_ts", "source")))
+
+
+TOP_CLIENTS_PER_WINDOW_SQL = (
+    "WITH " + _PARSED_CTES + ",\n" + _WINDOWED_CTE + ",\n"
+    "per_ip AS (SELECT ws, ip, count(*) AS n FROM win GROUP BY ALL),\n"
+    "ranked AS (SELECT *, row_number() OVER (PARTITION BY ws ORDER BY n DESC, ip) AS rank, "
+    "sum(n) OVER (PARTITION BY ws) AS total FROM per_ip)\n"
+    f"SELECT {_WS}, CAST(rank AS INTEGER) AS rank, ip, n, n / total AS share FROM ranked WHERE rank <= 10"
+)
+LATE_ARRIVALS_PER_WINDOW_SQL = (
+    "WITH lines AS (SELECT record_id, arrival_ts, source, " + _DECODED_BODY + " AS line FROM log_events),\n"
+    f"parsed AS (SELECT arrival_ts, source, regexp_extract(line, '{_P}', 4) AS date FROM lines "
+    f"WHERE regexp_matches(line, '{_P}')),\n"
+    "lagged AS (SELECT arrival_ts, source, "
+    "(epoch_us(arrival_ts) - epoch_us(try_strptime(date, '%d/%b/%Y:%H:%M:%S %z'))) / 1000000.0 AS lag FROM parsed),\n"
+    "late AS (SELECT * FROM lagged WHERE lag > 300),\n"
+    "win AS (SELECT *, (epoch_us(arrival_ts) // 20000000) * 20000000 - k * 20000000 AS ws "
+    "FROM late, (VALUES (0), (1)) AS t(k))\n"
+    f"SELECT {_WS}, source, count(*) AS n_late, max(lag) AS max_lag_s FROM win GROUP BY ws, source"
+)
