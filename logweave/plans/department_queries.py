@@ -43,7 +43,8 @@ def malformed_files(spark: SparkSession, files_folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over the raw tables, for tests.
+# Independent SQL (DuckDB dialect) over the raw tables; the tests compare the
+# queries above with it.
 
 _DEPARTMENT_ROWS_CTE = """
 docs AS (SELECT doc_id, CAST(body AS JSON) AS j FROM dept_docs WHERE body IS NOT NULL AND json_valid(body)),

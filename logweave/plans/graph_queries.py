@@ -97,7 +97,8 @@ def campus_graph_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over the raw tables, for tests.
+# Independent SQL (DuckDB dialect) over the raw tables; the tests compare the
+# queries above with it.
 
 _VERTICES_CTE = """
 ids AS (SELECT node_id AS id, attr FROM campus_nodes

@@ -125,7 +125,7 @@ def top_urls_per_window(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over the raw tables, registered as views under
+# Independent SQL (DuckDB dialect) over the raw tables, registered as views under
 # their table names. Tests run it next to the Spark queries above and compare
 # the results; it is written independently of the Spark code path.
 

@@ -29,7 +29,8 @@ def latest_requests(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over the raw tables, for tests.
+# Independent SQL (DuckDB dialect) over the raw tables; the tests compare the
+# queries above with it.
 
 _CURRENT_CTE = """
 current AS (

@@ -145,6 +145,17 @@ def write_method_totals(spark: SparkSession, out: str, totals_table: str) -> Dat
     return spark.read.parquet(totals_table)
 
 
+def durable_method_totals(
+    spark: SparkSession, events: DataFrame, out: str, totals_table: str, checkpoint: str, width_s: float = 10
+) -> DataFrame:
+    """One incremental run: take the input that landed since the last run (the
+    checkpoint remembers what was read), add its partial counts, then rewrite
+    the per-method totals table. A stop at any point loses and repeats
+    nothing: an unfinished micro-batch is redone into its own folder."""
+    method_totals_job(events, out, checkpoint, width_s, {"availableNow": True})
+    return write_method_totals(spark, out, totals_table)
+
+
 def read_ranked_methods(spark: SparkSession, out: str, fn: Callable[[DataFrame], DataFrame] = rank_methods) -> DataFrame:
     """Apply a batch function (method ranking by default) to the per-batch method
     counts the stream has landed; the same function serves bounded input."""
@@ -223,11 +234,14 @@ def latest_report_job(
     checkpoint: str,
     n: int = 10,
     trigger: dict | None = None,
+    refresh_s: float = 5,
 ) -> StreamingQuery:
-    """Keep the latest-n GET report fresh: whenever new writes land in the store,
-    recompute the report from the resolved store (never by merging with the
-    previous report, since an upsert can turn a listed GET into a POST) and
-    replace the report table. Live use passes ``{"processingTime": "5 seconds"}``."""
+    """Keep the latest-n GET report fresh: every ``refresh_s`` seconds, when new
+    writes have landed in the store, recompute the report from the resolved
+    store (never by merging with the previous report, since an upsert can turn
+    a listed GET into a POST) and replace the report table. The query keeps
+    running; pass ``{"availableNow": True}`` to refresh once and stop."""
+    trigger = trigger or {"processingTime": f"{refresh_s} seconds"}
     from logweave.sources.tables import STORE_SCHEMA
     from pyspark.sql import types as T
 
