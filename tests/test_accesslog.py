@@ -3,9 +3,6 @@
 import datetime as dt
 import re
 
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
 from logweave.operators import logs
 from logweave.sources.tables import EVENT_SCHEMA
 

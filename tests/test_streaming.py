@@ -1,12 +1,9 @@
 """Streams equal their bounded form, also across stops and restarts."""
 
-import datetime as dt
-
 from pyspark.sql import functions as F
 
 from compare import data_dir
 from logweave.operators import batches, logs, text
-from logweave.sources.tables import read_table
 from logweave.streaming import jobs as sj
 from logweave.streaming import sinks
 from logweave.streaming.sources import event_stream, line_stream
