@@ -1,6 +1,5 @@
 """Tokenizer, campus graph, keyed store and department rules on small inputs."""
 
-
 import pytest
 from pyspark.sql import functions as F
 
