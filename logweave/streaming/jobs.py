@@ -293,3 +293,16 @@ def dropped_rows(query: StreamingQuery) -> int:
             v = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
             total += int(v or 0)
     return total
+
+
+def record_dropped_rows(spark: SparkSession, query: StreamingQuery, report: str, run: int) -> None:
+    """Store the rows a finished run dropped behind its watermark as one row in
+    ``<report>/run=<run>`` (replaced if the run is recorded again)."""
+    spark.createDataFrame([(dropped_rows(query),)], "rows_dropped long").write.mode("overwrite").parquet(
+        f"{report}/run={run}"
+    )
+
+
+def read_dropped_rows(spark: SparkSession, report: str) -> DataFrame:
+    """One row: rows dropped behind the watermark over all recorded runs."""
+    return spark.read.parquet(report).agg(F.sum("rows_dropped").cast("bigint").alias("rows_dropped"))

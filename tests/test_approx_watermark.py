@@ -38,3 +38,7 @@ def test_watermark_drops_late_rows(spark, tmp_path):
     out = [(r.window_start, r.n) for r in spark.read.parquet(str(tmp_path / "out")).collect()]
     assert out == [(base, 1)]
     assert sj.dropped_rows(q) == 1
+    report = str(tmp_path / "dropped")
+    sj.record_dropped_rows(spark, q, report, 0)
+    sj.record_dropped_rows(spark, q, report, 0)  # recording a run again replaces it
+    assert sj.read_dropped_rows(spark, report).first()["rows_dropped"] == 1
