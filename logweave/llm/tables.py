@@ -1,0 +1,17 @@
+"""Intermediate tables in the folder that the cluster shares."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from logweave.session import ensure_checkpoint_dir, work_dir
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a new table under ``spark.checkpoint.dir`` and read it
+    back. What follows neither recomputes it nor depends on the executors that
+    made it."""
+    ensure_checkpoint_dir(df.sparkSession)
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
