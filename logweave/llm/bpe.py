@@ -36,7 +36,7 @@ from logweave.session import ship_package
 PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 CUT = regex.compile(r" (?=\S)")
 UNEVEN = regex.compile(r" (?:\s|$)")
-PORTION = 1 << 19  # characters worked on together
+PORTION = 1 << 18  # characters worked on together
 NEVER = 1 << 40  # rank of a pair that isn't merged
 
 
@@ -69,16 +69,15 @@ def sufficient_lookahead(merges: list[tuple[int, int, int]], sizes: list[int]) -
 
 
 class Transducer:
-    """Encoder and decoder for one vocabulary file. The tokens of words met so far
+    """Encoder for one vocabulary file. The tokens of words met so far
     are kept until the words pass ``memory`` characters (16 more for each); then
     the memory is emptied and filled anew."""
 
-    def __init__(self, vocabulary: str, memory: int = 10_000_000):
+    def __init__(self, vocabulary: str, memory: int = 4_000_000):
         spec = json.loads(vocabulary)
-        letters = byte_letters()
         ids = spec["model"]["vocab"]
-        self.bytes_of = {i: bytes(letters[c] for c in token) for token, i in ids.items()}
-        self.single = np.array([ids[c] for c, _ in sorted(letters.items(), key=lambda x: x[1])])
+        self.bytes_of = token_bytes(vocabulary)
+        self.single = np.array([ids[c] for c, _ in sorted(byte_letters().items(), key=lambda x: x[1])])
         pairs = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
         merges = [(ids[a], ids[b], ids[a + b]) for a, b in pairs]
         top = max(self.bytes_of, default=-1) + 1
@@ -90,7 +89,6 @@ class Transducer:
         self.merged = np.array([ab for _, _, ab in merges] + [0])
 
         self.special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
-        self.bytes_of |= {i: token.encode() for token, i in self.special.items()}
         names = sorted(self.special, key=len, reverse=True)
         self.specials = regex.compile("(" + "|".join(map(regex.escape, names)) + ")") if names else None
         self.words: dict[str, bytes] = {}  # tokens of what follows a cut, with its space
@@ -232,22 +230,31 @@ class Transducer:
         flush()
         return [b"".join(out) for out in done]
 
-    def decode(self, ids: bytes | None, step: int = 65536) -> str:
-        """The text of some token ids; bytes that aren't UTF-8 become U+FFFD and
-        ids outside the vocabulary are left out."""
-        machine = codecs.getincrementaldecoder("utf-8")("replace")
-        tokens = np.frombuffer(ids or b"", "<u4")
-        parts = []
-        for at in range(0, len(tokens), step):
-            parts.append(machine.decode(b"".join([self.bytes_of.get(t, b"") for t in tokens[at : at + step].tolist()])))
-        return "".join([*parts, machine.decode(b"", True)])
-
 
 @lru_cache(maxsize=2)
 def transducer(vocabulary: str) -> Transducer:
     return Transducer(vocabulary)
 
 
+@lru_cache(maxsize=2)
+def token_bytes(vocabulary: str) -> dict[int, bytes]:
+    """The bytes of each token id, special tokens as their names."""
+    spec, letters = json.loads(vocabulary), byte_letters()
+    known = {i: bytes(letters[c] for c in token) for token, i in spec["model"]["vocab"].items()}
+    return known | {t["id"]: t["content"].encode() for t in spec.get("added_tokens", [])}
+
+
+def decode(ids: bytes | None, known: dict[int, bytes], step: int = 65536) -> str:
+    """The text of some token ids; bytes that aren't UTF-8 become U+FFFD and ids
+    outside the vocabulary are left out."""
+    machine = codecs.getincrementaldecoder("utf-8")("replace")
+    tokens = np.frombuffer(ids or b"", "<u4")
+    parts = []
+    for at in range(0, len(tokens), step):
+        parts.append(machine.decode(b"".join([known.get(t, b"") for t in tokens[at : at + step].tolist()])))
+    return "".join([*parts, machine.decode(b"", True)])
+
+
 def read_vocabulary(path: str | None = None) -> str:
     """The vocabulary file's text (JSON of the tokenizers library). Without a path
     it is ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names."""
@@ -275,12 +282,12 @@ def decoded_text(spark: SparkSession, ids: Column, vocabulary: str) -> Column:
     shared = spark.sparkContext.broadcast(vocabulary)
 
     @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        machine = transducer(shared.value)
+    def decode_all(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        known = token_bytes(shared.value)
         for ids in batches:
-            yield pd.Series([machine.decode(x) for x in ids], dtype=object)
+            yield pd.Series([decode(x, known) for x in ids], dtype=object)
 
-    return decode(ids)
+    return decode_all(ids)
 
 
 def encode_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
