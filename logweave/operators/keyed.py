@@ -2,8 +2,9 @@
 
 A store is a folder of immutable Parquet writes plus compacted snapshots:
 
-    <root>/snapshots/upto=<B>/   every current row as of write batch B
-    <root>/writes/batch_id=<N>/  the rows written by batch N
+    <root>/writes/batch_id=<stream>-<N>/  the rows written by batch N of a stream
+    <root>/snapshots/number=<K>/          every current row when compacted
+    <root>/covered/number=<K>/            the last batch of each stream in it
 
 A batch is written to its own folder in overwrite mode, so a retried or
 replayed batch replaces itself and adds nothing. Reading the store resolves
@@ -114,56 +115,49 @@ def _fs_dirs(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
     return out
 
 
-def _numbered(spark: SparkSession, path: str, prefix: str) -> list[int]:
-    nums = []
-    for name, complete in _fs_dirs(spark, path):
-        if complete and name.startswith(prefix):
-            try:
-                nums.append(int(name[len(prefix):]))
-            except ValueError:
-                continue
-    return sorted(nums)
+def _complete(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    return [name[len(prefix):] for name, complete in _fs_dirs(spark, path) if complete and name.startswith(prefix)]
 
 
 def seed_store(rows: DataFrame, root: str) -> None:
-    """Start a store from an existing table of writes; they become the write
-    batch before the first streamed batch (batch -1)."""
-    write_batch(rows, -1, root)
+    """Start a store from an existing table of writes."""
+    write_batch(rows, "seed-0", root)
 
 
-def write_batch(rows: DataFrame, batch_id: int, root: str) -> None:
+def write_batch(rows: DataFrame, batch_id: int | str, root: str) -> None:
     """Write one batch of store rows to its own folder; rerunning the same batch
-    replaces the folder, so a retry or replay adds nothing."""
+    replaces the folder, so a retry or replay adds nothing. The name is
+    ``<stream>-<number>``, with numbers that grow within a stream."""
     rows.select(*STORE_COLUMNS).write.mode("overwrite").parquet(f"{root}/writes/batch_id={batch_id}")
 
 
-def store_writes(spark: SparkSession, root: str) -> tuple[DataFrame, int]:
-    """Every write still needed to resolve the store, and the newest batch id
-    they cover (-1 when there is none)."""
+def store_writes(spark: SparkSession, root: str) -> tuple[DataFrame, int, dict[str, int], bool]:
+    """Every write still needed to resolve the store, the newest snapshot's number
+    (0 without one), the last batch of each stream and whether any of them came
+    after the snapshot."""
     schema = T.StructType([STORE_SCHEMA[c] for c in STORE_COLUMNS])
-    snaps = _numbered(spark, f"{root}/snapshots", "upto=")
-    batches = _numbered(spark, f"{root}/writes", "batch_id=")
-    upto = snaps[-1] if snaps else None
-    parts = []
-    if upto is not None:
-        parts.append(spark.read.schema(schema).parquet(f"{root}/snapshots/upto={upto}"))
-    tail = [b for b in batches if upto is None or b > upto]
-    if tail:
-        paths = [f"{root}/writes/batch_id={b}" for b in tail]
-        parts.append(spark.read.schema(schema).parquet(*paths))
-    if not parts:
-        return spark.createDataFrame([], schema), -1
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    newest = max([b for b in batches] + ([upto] if upto is not None else []) + [-1])
-    return out, newest
+    newest = max(map(int, _complete(spark, f"{root}/snapshots", "number=")), default=0)
+    last: dict[str, int] = {}
+    paths = []
+    if newest:
+        # One row per stream that ever wrote to the store.
+        last = {r.stream: r.last for r in spark.read.parquet(f"{root}/covered/number={newest}").collect()}
+        paths.append(f"{root}/snapshots/number={newest}")
+    covered = dict(last)
+    tail = []
+    for name in _complete(spark, f"{root}/writes", "batch_id="):
+        stream, _, number = name.rpartition("-")
+        if int(number) > covered.get(stream, -1):
+            tail.append(f"{root}/writes/batch_id={name}")
+            last[stream] = max(int(number), last.get(stream, -1))
+    if not paths + tail:
+        return spark.createDataFrame([], schema), 0, {}, False
+    return spark.read.schema(schema).parquet(*paths, *tail), newest, last, bool(tail)
 
 
 def read_store(spark: SparkSession, root: str) -> DataFrame:
     """The current row of every key in the store at ``root``."""
-    writes, _ = store_writes(spark, root)
-    return resolve(writes)
+    return resolve(store_writes(spark, root)[0])
 
 
 def compact_store(spark: SparkSession, root: str) -> DataFrame:
@@ -174,10 +168,9 @@ def compact_store(spark: SparkSession, root: str) -> DataFrame:
     the older files. write_time_us and record_id are kept, so later writes
     still win by the same rule."""
     schema = T.StructType([STORE_SCHEMA[c] for c in STORE_COLUMNS])
-    writes, newest = store_writes(spark, root)
-    target = f"{root}/snapshots/upto={newest}"
-    if newest in _numbered(spark, f"{root}/snapshots", "upto="):
-        # Nothing was written since that snapshot; it already is the compaction.
-        return spark.read.schema(schema).parquet(target)
-    resolve(writes).write.mode("overwrite").parquet(target)
-    return spark.read.schema(schema).parquet(target)
+    writes, newest, last, changed = store_writes(spark, root)
+    if changed or not newest:
+        newest += 1
+        spark.createDataFrame(list(last.items()), "stream string, last long").write.mode("overwrite").parquet(f"{root}/covered/number={newest}")
+        resolve(writes).write.mode("overwrite").parquet(f"{root}/snapshots/number={newest}")
+    return spark.read.schema(schema).parquet(f"{root}/snapshots/number={newest}")

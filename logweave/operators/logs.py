@@ -142,13 +142,14 @@ def json_records_to_table(
     )
 
 
-def redelivery_dedup(events: DataFrame) -> DataFrame:
+def redelivery_dedup(events: DataFrame, deliveries: str = "1") -> DataFrame:
     """One row per record_id from an at-least-once feed: the earliest delivery
     (ties: smallest source, then smallest body in unsigned byte order, null
     bodies last) and the number of deliveries.
 
-    A hash aggregation on record_id: repeated deliveries are combined map-side,
-    and the output has a stable content, so reprocessing gives the same rows.
+    One aggregation on record_id: repeated deliveries are combined map-side, and
+    the output has a stable content, so reprocessing gives the same rows. For
+    input that was reduced before, ``deliveries`` is its n_deliveries column.
     """
     order_key = F.struct(
         F.col("arrival_ts"), F.col("source"), F.col("body").isNull(), F.col("body")
@@ -156,7 +157,7 @@ def redelivery_dedup(events: DataFrame) -> DataFrame:
     best = F.min_by(F.struct("arrival_ts", "source", "body"), order_key)
     return (
         events.groupBy("record_id")
-        .agg(best.alias("_b"), F.count(F.lit(1)).alias("n_deliveries"))
+        .agg(best.alias("_b"), F.sum(F.expr(deliveries)).cast("bigint").alias("n_deliveries"))
         .select(
             "record_id",
             F.col("_b.arrival_ts").alias("arrival_ts"),

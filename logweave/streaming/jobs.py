@@ -16,6 +16,7 @@ never grows with the number of keys or windows.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,9 +45,19 @@ def run(stream_writer, checkpoint: str, trigger: dict | None = None, name: str |
     return q
 
 
-def run_batches(stream: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Run ``fn(batch_df, batch_id)`` for every micro-batch."""
-    return run(stream.writeStream.foreachBatch(fn), checkpoint, trigger)
+def run_batches(stream: DataFrame, fn: Callable[[DataFrame, str], None], checkpoint: str, trigger: dict | None = None, mode: str = "append") -> StreamingQuery:
+    """Run ``fn(batch_df, batch)`` for every micro-batch. ``batch`` names it for
+    good: the stream's id, which its checkpoint keeps, and the batch's number in
+    that stream. Batch numbers alone start again with every new checkpoint."""
+    stream_id: list[str] = []
+
+    def call(batch: DataFrame, number: int) -> None:
+        if not stream_id:
+            metadata = batch.sparkSession.read.text(f"{checkpoint.rstrip('/')}/metadata", wholetext=True)
+            stream_id.append(json.loads(metadata.first()[0])["id"])
+        fn(batch, f"{stream_id[0]}-{number}")
+
+    return run(stream.writeStream.outputMode(mode).foreachBatch(call), checkpoint, trigger)
 
 
 # ---------------------------------------------------------------------------
@@ -71,7 +82,7 @@ def ingest_with_quarantine(events: DataFrame, parsed_out: str, rejected_out: str
     """Parse each micro-batch once and write the parsed rows and the rejected
     lines to two tables; each delivery lands exactly once in one of them."""
 
-    def write(batch: DataFrame, batch_id: int) -> None:
+    def write(batch: DataFrame, batch_id: str) -> None:
         classified = logs.log_with_status(batch).persist()
         try:
             sinks.write_batch(classified.where(F.col("status") == "parsed"), parsed_out, batch_id)
@@ -102,7 +113,7 @@ def count_partials(stream: DataFrame, keys: list, out: str, checkpoint: str, tri
     """Per micro-batch, count rows per ``keys`` (columns or expressions) and
     write the partial counts ``n`` into the batch's own partition."""
 
-    def write(batch: DataFrame, batch_id: int) -> None:
+    def write(batch: DataFrame, batch_id: str) -> None:
         partial = batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
         sinks.write_batch(partial, out, batch_id)
 
@@ -203,7 +214,7 @@ def persist_files_job(
     """Parse each micro-batch into pairs once, keep them cached for the batch,
     and write them to the text, key/value text, binary and user-code sinks."""
 
-    def write(batch: DataFrame, batch_id: int) -> None:
+    def write(batch: DataFrame, batch_id: str) -> None:
         pairs = batch.persist()
         try:
             sinks.write_text_batches(pairs, text_path, batch_id)
@@ -245,16 +256,31 @@ def latest_report_job(
     from logweave.sources.tables import STORE_SCHEMA
     from pyspark.sql import types as T
 
-    schema = T.StructType([STORE_SCHEMA[c] for c in keyed.STORE_COLUMNS]).add("batch_id", T.LongType())
+    schema = T.StructType([STORE_SCHEMA[c] for c in keyed.STORE_COLUMNS]).add("batch_id", T.StringType())
     new_writes = spark.readStream.schema(schema).parquet(f"{store_root}/writes")
 
-    def refresh(_batch: DataFrame, _batch_id: int) -> None:
+    def refresh(_batch: DataFrame, _batch_id: str) -> None:
         report = keyed.latest_requests(keyed.read_store(spark, store_root), n)
         report.write.mode("overwrite").parquet(report_path)
 
     return run_batches(new_writes, refresh, checkpoint, trigger)
 
 
+# ---------------------------------------------------------------------------
+# Each event once
+
+
+def dedup_job(events: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Land an at-least-once event feed with one row per event and micro-batch.
+    :func:`read_deduplicated` resolves redeliveries across batches."""
+    return run_batches(events, lambda b, i: sinks.write_batch(logs.redelivery_dedup(b), out, i), checkpoint, trigger)
+
+
+def read_deduplicated(spark: SparkSession, out: str) -> DataFrame:
+    """One row per event id, its earliest delivery. Replayed input adds no row."""
+    return logs.redelivery_dedup(spark.read.parquet(out), "n_deliveries")
+
+
 # ---------------------------------------------------------------------------
 # Event-time windows with a watermark
 
@@ -267,10 +293,10 @@ def watermarked_counts_job(
     lateness: str = "12 hours",
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Requests per event-time window (the log's own date), in append mode with
-    a watermark: a window is emitted once the watermark passes its end, and
-    rows older than the watermark are dropped and counted in the query's
-    progress (``numRowsDroppedByWatermark``). State is bounded by the watermark."""
+    """Requests per event-time window (the log's own date). The watermark bounds
+    the state: rows behind it are dropped. Every micro-batch writes the new count
+    of each window it changed, so windows still open are reported too. A second
+    stream counts all dated rows, which tells how many were dropped."""
     from logweave.operators.windows import event_time
 
     timed = logs.log_parse(events).select(event_time(F.col("date")).alias("event_ts")).where(
@@ -282,27 +308,22 @@ def watermarked_counts_job(
         .agg(F.count(F.lit(1)).alias("n"))
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n")
     )
-    return run(counts.writeStream.format("parquet").outputMode("append").option("path", out), checkpoint, trigger)
 
+    def write(batch: DataFrame, batch_id: str) -> None:
+        sinks.write_batch(batch, f"{out}/windows", batch_id)
 
-def dropped_rows(query: StreamingQuery) -> int:
-    """Rows the query dropped behind its watermark, over its recent progress."""
-    total = 0
-    for p in query.recentProgress:
-        for op in p.get("stateOperators", []) if isinstance(p, dict) else p.stateOperators:
-            v = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
-            total += int(v or 0)
-    return total
+    count_partials(timed, [], f"{out}/dated", f"{checkpoint}/dated", trigger)
+    return run_batches(counts, write, f"{checkpoint}/windows", trigger, "update")
 
 
-def record_dropped_rows(spark: SparkSession, query: StreamingQuery, report: str, run: int) -> None:
-    """Store the rows a finished run dropped behind its watermark as one row in
-    ``<report>/run=<run>`` (replaced if the run is recorded again)."""
-    spark.createDataFrame([(dropped_rows(query),)], "rows_dropped long").write.mode("overwrite").parquet(
-        f"{report}/run={run}"
-    )
+def read_watermarked_counts(spark: SparkSession, out: str) -> DataFrame:
+    """window_start, window_end and n of every window. A window's count only
+    grows, so its largest is the newest."""
+    return spark.read.parquet(f"{out}/windows").groupBy("window_start", "window_end").agg(F.max("n").alias("n"))
 
 
-def read_dropped_rows(spark: SparkSession, report: str) -> DataFrame:
-    """One row: rows dropped behind the watermark over all recorded runs."""
-    return spark.read.parquet(report).agg(F.sum("rows_dropped").cast("bigint").alias("rows_dropped"))
+def read_dropped_rows(spark: SparkSession, out: str) -> DataFrame:
+    """One row, rows_dropped: dated rows that no window counts, because they came
+    behind the watermark."""
+    counted = read_watermarked_counts(spark, out).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("counted"))
+    return read_counts(spark, f"{out}/dated", []).join(counted).select((F.coalesce("n", F.lit(0)) - F.col("counted")).alias("rows_dropped"))

@@ -1,7 +1,7 @@
 """Sinks for micro-batches: idempotent file writes and per-partition user code.
 
 Every writer here is called from ``foreachBatch`` with the micro-batch id and
-writes that batch into its own folder ``<path>/batch_id=<id>/`` (split further
+writes that batch into its own folder ``<path>/batch_id=<stream>-<number>/`` (split further
 into ``bucket=<ms>/`` folders for time-bucketed output) in overwrite mode.
 When Spark replays a batch after a failure, the replay replaces exactly what
 the first attempt wrote, so each batch lands once. Readers see one table with
@@ -32,21 +32,22 @@ def with_bucket(df: DataFrame, width_s: float = 10, ts: str = "arrival_ts") -> D
 def write_batch(
     df: DataFrame,
     path: str,
-    batch_id: int,
+    batch_id: int | str,
     fmt: str = "parquet",
     partition_by: tuple[str, ...] = (),
     options: dict | None = None,
+    writers_per_folder: int = 1,
 ) -> None:
     """Write one micro-batch to ``<path>/batch_id=<batch_id>``, split into
     ``partition_by`` folders, replacing any earlier attempt of the same batch.
 
-    With partition folders, the rows are rebalanced on those columns first,
-    over as many tasks as the cluster has cores: each folder gets one writer
-    where it is small (few files), and adaptive execution splits a large one
-    over several tasks (no skewed writer)."""
+    With partition folders, the rows are dealt by folder over as many tasks as the
+    cluster has cores, so each folder gets one file. Where single folders are
+    large, ``writers_per_folder`` splits each over that many tasks."""
     if partition_by:
         cores = df.sparkSession.sparkContext.defaultParallelism
-        df = df.hint("rebalance", cores, *partition_by)
+        salt = [F.pmod(F.xxhash64(*df.columns), F.lit(writers_per_folder))] if writers_per_folder > 1 else []
+        df = df.repartition(cores, *partition_by, *salt)
     w = df.write.mode("overwrite").format(fmt)
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -68,18 +69,18 @@ def pair_tab_lines(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.concat(F.col("key"), F.lit("\t"), F.col("value")).alias("value"), "bucket")
 
 
-def write_text_batches(pairs: DataFrame, path: str, batch_id: int) -> None:
+def write_text_batches(pairs: DataFrame, path: str, batch_id: int | str) -> None:
     """(key,value) text lines, one folder per time bucket."""
     write_batch(pair_text_lines(pairs), path, batch_id, "text", ("bucket",))
 
 
-def write_kv_text(pairs: DataFrame, uri: str, batch_id: int) -> None:
+def write_kv_text(pairs: DataFrame, uri: str, batch_id: int | str) -> None:
     """Tab-separated key/value lines at any Hadoop file-system URI, one folder
     per time bucket."""
     write_batch(pair_tab_lines(pairs), uri, batch_id, "text", ("bucket",))
 
 
-def write_binary_batches(pairs: DataFrame, path: str, batch_id: int) -> None:
+def write_binary_batches(pairs: DataFrame, path: str, batch_id: int | str) -> None:
     """Typed Parquet files (self-describing, readable without a schema), one
     folder per time bucket so reads can prune by bucket."""
     write_batch(pairs, path, batch_id, "parquet", ("bucket",))
@@ -88,15 +89,22 @@ def write_binary_batches(pairs: DataFrame, path: str, batch_id: int) -> None:
 def read_bucketed(spark: SparkSession, path: str, fmt: str = "text") -> DataFrame:
     """Everything written under ``path`` with bucket_start restored from the
     bucket folder (batch folders dropped)."""
-    reader = spark.read.format(fmt)
-    df = reader.load(path)
+    # Listing runs as a job with a task per folder unless told otherwise, and there
+    # are as many folders as buckets.
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(key)
+    spark.conf.set(key, spark.sparkContext.defaultParallelism)
+    try:
+        df = spark.read.format(fmt).load(path)
+    finally:
+        spark.conf.set(key, before)
     return df.withColumn("bucket_start", F.timestamp_millis(F.col("bucket"))).drop("bucket", "batch_id")
 
 
-PartitionWriter = Callable[[Iterator, int, int], int]
+PartitionWriter = Callable[[Iterator, int | str, int], int]
 
 
-def run_per_partition(df: DataFrame, batch_id: int, writer: PartitionWriter) -> int:
+def run_per_partition(df: DataFrame, batch_id: int | str, writer: PartitionWriter) -> int:
     """Hand every partition of ``df`` to ``writer(batches, batch_id, partition_id)``
     on the executors, as Arrow record batches. Only the row count of each
     partition comes back to the driver. Delivery is at least once, so the
@@ -127,20 +135,23 @@ class ParquetPartitionWriter:
     def __init__(self, folder: str):
         self.folder = folder.rstrip("/")
 
-    def __call__(self, batches, batch_id: int, partition_id: int) -> int:
-        import pyarrow as pa
+    def __call__(self, batches, batch_id: int | str, partition_id: int) -> int:
         import pyarrow.parquet as pq
         from pyarrow import fs
 
         filesystem, root = fs.FileSystem.from_uri(self.folder) if "://" in self.folder else (fs.LocalFileSystem(), self.folder)
-        rows = list(batches)
-        table = pa.Table.from_batches(rows) if rows else None
-        if table is None or table.num_rows == 0:
-            return 0
         target_dir = f"{root}/batch={batch_id}"
-        filesystem.create_dir(target_dir, recursive=True)
         tmp = f"{target_dir}/.part-{partition_id:05d}.parquet.tmp"
-        with filesystem.open_output_stream(tmp) as out:
-            pq.write_table(table, out)
-        filesystem.move(tmp, f"{target_dir}/part-{partition_id:05d}.parquet")
-        return table.num_rows
+        writer, rows = None, 0
+        for batch in batches:  # one record batch in memory at a time
+            if not batch.num_rows:
+                continue
+            if writer is None:
+                filesystem.create_dir(target_dir, recursive=True)
+                writer = pq.ParquetWriter(filesystem.open_output_stream(tmp), batch.schema)
+            writer.write_batch(batch)
+            rows += batch.num_rows
+        if writer is not None:
+            writer.close()
+            filesystem.move(tmp, f"{target_dir}/part-{partition_id:05d}.parquet")
+        return rows

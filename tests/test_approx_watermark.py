@@ -23,22 +23,20 @@ def test_approx_distinct_ips_within_error(spark):
     assert worst == 0 and mean_rel <= 0.05
 
 
-def test_watermark_drops_late_rows(spark, tmp_path):
-    # One-row files made up for the test, landed in this order: log dates at
-    # seconds 5, 100, 110 and 6 after 2025-06-01 00:00:00 UTC.
+def test_watermark_reports_open_windows_and_dropped_rows(spark, tmp_path):
+    # Files made up for the test, landed in this order: log dates in seconds after
+    # 2025-06-01 00:00:00 UTC. The last file comes behind the watermark.
     base = dt.datetime(2025, 6, 1)
-    landing = str(tmp_path / "in")
-    for i, s in enumerate([5, 100, 110, 6]):
-        ts = base + dt.timedelta(seconds=s)
-        line = f'192.0.2.1 - - [{ts:%d/%b/%Y:%H:%M:%S} +0000] "GET /a HTTP/1.1" 200 1'
-        row = [(i, ts, "agent-a", bytearray(line.encode()))]
-        spark.createDataFrame(row, EVENT_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    landing, out = str(tmp_path / "in"), str(tmp_path / "out")
+    for i, seconds in enumerate([[5, 7], [100], [110], [6, 8, 9]]):
+        rows = []
+        for s in seconds:
+            ts = base + dt.timedelta(seconds=s)
+            line = f'192.0.2.1 - - [{ts:%d/%b/%Y:%H:%M:%S} +0000] "GET /a HTTP/1.1" 200 1'
+            rows.append((i, ts, "agent-a", bytearray(line.encode())))
+        spark.createDataFrame(rows, EVENT_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
         os.utime(landing, None)
-    q = sj.watermarked_counts_job(event_stream(spark, landing, 1), str(tmp_path / "out"), str(tmp_path / "cp"), 10, "10 seconds")
-    out = [(r.window_start, r.n) for r in spark.read.parquet(str(tmp_path / "out")).collect()]
-    assert out == [(base, 1)]
-    assert sj.dropped_rows(q) == 1
-    report = str(tmp_path / "dropped")
-    sj.record_dropped_rows(spark, q, report, 0)
-    sj.record_dropped_rows(spark, q, report, 0)  # recording a run again replaces it
-    assert sj.read_dropped_rows(spark, report).first()["rows_dropped"] == 1
+    sj.watermarked_counts_job(event_stream(spark, landing, 1), out, str(tmp_path / "cp"), 10, "10 seconds")
+    got = sorted((r.window_start, r.n) for r in sj.read_watermarked_counts(spark, out).collect())
+    assert got == [(base, 2), (base + dt.timedelta(seconds=100), 1), (base + dt.timedelta(seconds=110), 1)]
+    assert sj.read_dropped_rows(spark, out).first()["rows_dropped"] == 3

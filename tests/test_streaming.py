@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from compare import data_dir
-from logweave.operators import batches, logs, text
+from logweave.operators import batches, keyed, logs, text
 from logweave.streaming import jobs as sj
 from logweave.streaming import sinks
 from logweave.streaming.sources import event_stream, line_stream
@@ -63,3 +63,34 @@ def test_text_sink_replay_adds_nothing(spark, tmp_path):
     back = sinks.read_bucketed(spark, path)
     assert back.count() == pairs.count()
     assert back.where(~F.col("value").startswith("(")).count() == 0
+
+
+def test_two_streams_share_an_output_and_a_store(spark, tmp_path):
+    events = spark.read.parquet(f"{data_dir('odd')}/log_events.parquet").cache()
+    landings = [str(tmp_path / "a"), str(tmp_path / "b")]
+    for i, landing in enumerate(landings):
+        events.where(F.col("record_id") % 2 == i).write.parquet(landing)
+    out, store = str(tmp_path / "out"), str(tmp_path / "store")
+    for i, landing in enumerate(landings):
+        stream = lambda: event_stream(spark, landing)
+        sj.method_totals_job(stream(), out, str(tmp_path / f"totals-{i}"))
+        sj.upsert_job(stream(), store, str(tmp_path / f"store-{i}"))
+        keyed.compact_store(spark, store)
+    parsed = logs.log_parse(events)
+    assert sum(r.total for r in sj.read_method_totals(spark, out).collect()) == parsed.count()
+    want = keyed.resolve(keyed.writes_from_parsed(parsed))
+    assert keyed.read_store(spark, store).exceptAll(want).isEmpty()
+    assert keyed.read_store(spark, store).count() == want.count()
+
+
+def test_dedup_table_keeps_each_event_once(spark, tmp_path):
+    events = spark.read.parquet(f"{data_dir('odd')}/log_events.parquet")
+    landing, out = str(tmp_path / "in"), str(tmp_path / "out")
+    for land in _land_in_parts(events, landing, 2):
+        land()
+        sj.dedup_job(event_stream(spark, landing), out, str(tmp_path / "cp"))
+    want = logs.redelivery_dedup(events)
+    assert sorted(map(str, sj.read_deduplicated(spark, out).collect())) == sorted(map(str, want.collect()))
+    sj.dedup_job(event_stream(spark, landing), out, str(tmp_path / "replay"))  # all input once more
+    again = sj.read_deduplicated(spark, out).drop("n_deliveries")
+    assert sorted(map(str, again.collect())) == sorted(map(str, want.drop("n_deliveries").collect()))
