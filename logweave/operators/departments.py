@@ -13,11 +13,23 @@ from pyspark.sql import functions as F
 _INTEGRAL_KINDS = r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL\(.*\)|DOUBLE|FLOAT)$"
 
 
+_END = "end of document"
+
+
+def parsed_document(body: Column) -> Column:
+    """The document as VARIANT, null unless it is exactly one JSON value. The parser
+    stops after the first value, so the text is parsed as an array that has the
+    document and a marker: any text after the document breaks that array."""
+    array = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END}"]')))
+    marker = F.try_variant_get(array, "$[1]", "string")
+    return F.when(marker == _END, F.try_variant_get(array, "$[0]", "variant"))
+
+
 def json_objects(docs: DataFrame, body: str = "body", ids: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """One row per JSON object: a top-level array gives its object elements (pos
     is the array index), a lone object gives pos 0. Null and malformed documents
     give no rows. Columns: ``ids``, pos, obj (VARIANT)."""
-    v = F.try_parse_json(F.col(body))
+    v = parsed_document(F.col(body))
     kind = F.schema_of_variant(F.col("_v"))
     elements = (
         F.when(kind.startswith("ARRAY"), F.try_variant_get(F.col("_v"), "$", "array<variant>"))
@@ -62,7 +74,7 @@ def department_rows(docs: DataFrame, body: str = "body", ids: tuple[str, ...] =
 
 def malformed_documents(docs: DataFrame, body: str = "body") -> DataFrame:
     """One row, n_malformed: non-null documents that are not valid JSON."""
-    bad = F.col(body).isNotNull() & F.try_parse_json(F.col(body)).isNull()
+    bad = F.col(body).isNotNull() & parsed_document(F.col(body)).isNull()
     return docs.agg(F.count_if(bad).alias("n_malformed"))
 
 

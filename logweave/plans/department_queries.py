@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from logweave.operators import departments
@@ -29,9 +31,12 @@ def sql_over_view(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def json_scan(spark: SparkSession, files_folder: str) -> DataFrame:
-    """Department rows from a folder of JSON files, one document per file."""
+    """Department rows from a folder of JSON files, one document per file. The
+    number of malformed files, which give no rows, is logged."""
     from logweave.sources.files import json_documents
 
+    malformed = malformed_files(spark, files_folder).first()["n_malformed"]
+    logging.getLogger(__name__).warning("%d malformed JSON files under %s", malformed, files_folder)
     return departments.department_rows(json_documents(spark, files_folder))
 
 

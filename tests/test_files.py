@@ -1,5 +1,6 @@
 """Text and JSON file folders, including files read in many splits."""
 
+from logweave.operators import departments
 from logweave.sources.files import json_documents, numbered_text_lines, text_lines
 
 
@@ -32,3 +33,22 @@ def test_json_documents_whole_files(spark, tmp_path):
     (tmp_path / "7.json").write_text('{"Name": "c"}')
     rows = sorted((r.doc_id, r.body.count("Name")) for r in json_documents(spark, str(tmp_path)).collect())
     assert rows == [(7, 1), (12, 2)]
+
+
+def test_file_names_and_inner_carriage_returns(spark, tmp_path):
+    names = ["a b/x%20é.txt", "c+d/日本.txt"]
+    for name in names:
+        path = tmp_path / name
+        path.parent.mkdir(parents=True)
+        path.write_bytes(b"one\rtwo\nthree\r\r\n\nlast")
+    got = sorted(tuple(r) for r in numbered_text_lines(spark, str(tmp_path)).collect())
+    lines = ["one\rtwo", "three\r", "", "last"]
+    assert got == sorted((name, i + 1, line) for name in names for i, line in enumerate(lines))
+
+
+def test_text_after_a_json_value_is_malformed(spark):
+    # Documents made up for the test; only the first and the last are valid.
+    bodies = ['{"Name":"a"}', '{"Name":"a"} trailing', '{"Name":"a"}{"Name":"b"}', '{"Name":"a"},{"Name":"b"}', ' [{"Name":"c"}] \n']
+    docs = spark.createDataFrame(list(enumerate(bodies)), "doc_id long, body string")
+    assert sorted((r.doc_id, r.Name) for r in departments.department_rows(docs).collect()) == [(0, "a"), (4, "c")]
+    assert departments.malformed_documents(docs).first()["n_malformed"] == 3
