@@ -36,7 +36,7 @@ from logweave.session import ship_package
 PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 CUT = regex.compile(r" (?=\S)")
 UNEVEN = regex.compile(r" (?:\s|$)")
-PORTION = 1 << 18  # characters worked on together
+PORTION = 1 << 19  # characters worked on together
 NEVER = 1 << 40  # rank of a pair that isn't merged
 
 
@@ -73,7 +73,7 @@ class Transducer:
     are kept until the words pass ``memory`` characters (16 more for each); then
     the memory is emptied and filled anew."""
 
-    def __init__(self, vocabulary: str, memory: int = 4_000_000):
+    def __init__(self, vocabulary: str, memory: int = 8_000_000):
         spec = json.loads(vocabulary)
         ids = spec["model"]["vocab"]
         self.bytes_of = token_bytes(vocabulary)
@@ -147,9 +147,13 @@ class Transducer:
             each = np.arange(len(rows))
             best = ranks[each, at]
             if (best == NEVER).any():
-                for i in np.flatnonzero(best == NEVER):
-                    self.runs[runs[names[i]]] = rows[i][rows[i] >= 0].astype("<u4").tobytes()
                 going = best != NEVER
+                done = rows[~going]
+                held = done >= 0
+                ends = (4 * held.sum(1).cumsum()).tolist()
+                tokens = done[held].astype("<u4").tobytes()
+                for name, start, end in zip(names[~going].tolist(), [0, *ends], ends):
+                    self.runs[runs[name]] = tokens[start:end]
                 rows, ranks, names, at, best = rows[going], ranks[going], names[going], at[going], best[going]
                 each = each[: len(rows)]
                 if not len(rows):
@@ -181,7 +185,7 @@ class Transducer:
         for group in by_size.values():
             self._merge_short_runs(*map(list, zip(*group)))
         for w, p in zip(new, parts):
-            self.words[w] = b"".join([self.runs[r] for r in p])
+            self.words[w] = self.runs[p[0]] if len(p) == 1 else b"".join([self.runs[r] for r in p])
 
     def _portions(self, text: str) -> Iterator[str | bytes]:
         """The text in portions that end at a cut, special tokens as their ids."""
