@@ -73,7 +73,7 @@ class Transducer:
     are kept until the words pass ``memory`` characters (16 more for each); then
     the memory is emptied and filled anew."""
 
-    def __init__(self, vocabulary: str, memory: int = 8_000_000):
+    def __init__(self, vocabulary: str, memory: int = 5_000_000):
         spec = json.loads(vocabulary)
         ids = spec["model"]["vocab"]
         self.bytes_of = token_bytes(vocabulary)
