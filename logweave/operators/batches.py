@@ -61,6 +61,17 @@ def get_requests_per_batch(parsed: DataFrame, width_s: float = 10) -> DataFrame:
     return request_counts_per_batch(parsed, width_s).select("batch_start", "n_get")
 
 
+def status_class_ratio_per_batch(parsed: DataFrame, width_s: float = 10) -> DataFrame:
+    """Responses per batch and the shares of the 2xx, 3xx, 4xx and 5xx codes among
+    them, zero-filled like the request counts."""
+    classes = [f"share_{d}xx" for d in "2345"]
+    counts = {"n_responses": F.count(F.lit(1))}
+    counts |= {c: F.count_if(F.col("resp_code").startswith(c[6])) for c in classes}
+    filled = fill_grid(_batch_counts(parsed, width_s, "arrival_ts", counts), "batch_start", width_s, dict.fromkeys(counts, 0))
+    share = lambda c: F.when(F.col("n_responses") > 0, F.col(c) / F.col("n_responses")).otherwise(F.lit(0.0))
+    return filled.select("batch_start", "n_responses", *[share(c).alias(c) for c in classes])
+
+
 def key_counts_per_batch(parsed: DataFrame, key: str, width_s: float = 10, ts: str = "arrival_ts", name: str = "n") -> DataFrame:
     """Rows per batch and exact key value (only pairs that occur)."""
     w = tumbling(F.col(ts), width_s)

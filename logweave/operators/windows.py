@@ -50,6 +50,14 @@ def window_status_counts(parsed: DataFrame, length_s: float = LENGTH_S, slide_s:
     return window_key_agg(parsed, "resp_code", {"n": F.count(F.lit(1))}, length_s, slide_s)
 
 
+def bytes_served_per_window(parsed: DataFrame, length_s: float = LENGTH_S, slide_s: float = SLIDE_S) -> DataFrame:
+    """Sum of the response sizes per window and response code. A size that isn't a
+    number of 1 to 18 digits, such as ``-``, counts as zero."""
+    size = F.when(F.col("size").rlike(r"\A[0-9]{1,18}\z"), F.col("size").cast("decimal(18,0)")).otherwise(F.lit(0))
+    served = F.sum(size).cast("decimal(38,0)")
+    return window_key_agg(parsed, "resp_code", {"bytes_served": served}, length_s, slide_s)
+
+
 def window_reduce_by_key(
     parsed: DataFrame,
     key: str = "resp_code",

@@ -96,6 +96,14 @@ def window_status_counts(spark: SparkSession, folder: str) -> DataFrame:
     return windows.window_status_counts(parsed(spark, folder))
 
 
+def bytes_served_per_window(spark: SparkSession, folder: str) -> DataFrame:
+    return windows.bytes_served_per_window(parsed(spark, folder))
+
+
+def status_class_ratio_per_batch(spark: SparkSession, folder: str) -> DataFrame:
+    return batches.status_class_ratio_per_batch(parsed(spark, folder), 10)
+
+
 def window_reduce_by_key(spark: SparkSession, folder: str) -> DataFrame:
     return windows.window_reduce_by_key(parsed(spark, folder))
 
@@ -370,3 +378,20 @@ LATE_ARRIVALS_PER_WINDOW_SQL = (
     "FROM late, (VALUES (0), (1)) AS t(k))\n"
     f"SELECT {_WS}, source, count(*) AS n_late, max(lag) AS max_lag_s FROM win GROUP BY ws, source"
 )
+BYTES_SERVED_PER_WINDOW_SQL = (
+    "WITH " + _PARSED_CTES + """,
+w AS (
+  SELECT (epoch_us(arrival_ts) // 20000000 - k) * 20000000 AS ws, resp_code, size
+  FROM parsed, range(2) AS t(k))
+"""
+    + f"SELECT {_WS}, resp_code, CAST(sum(CASE WHEN regexp_full_match(size, '[0-9]{{1,18}}') "
+    "THEN CAST(size AS DECIMAL(38,0)) ELSE 0 END) AS DECIMAL(38,0)) AS bytes_served FROM w GROUP BY ws, resp_code"
+)
+STATUS_CLASS_RATIO_PER_BATCH_SQL = (
+    "WITH " + _PARSED_CTES + """,
+c AS (SELECT epoch_us(arrival_ts) // 10000000 AS b, left(resp_code, 1) AS d FROM parsed),
+grid AS (SELECT unnest(range((SELECT min(b) FROM c), (SELECT max(b) + 1 FROM c))) AS b)
+SELECT make_timestamp(b * 10000000) AS batch_start, count(d) AS n_responses, """
+    + ", ".join(f"coalesce(count(*) FILTER (d = '{d}') / nullif(count(d), 0), 0.0) AS share_{d}xx" for d in "2345")
+    + " FROM grid LEFT JOIN c USING (b) GROUP BY b"
+)
