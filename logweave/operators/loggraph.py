@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from logweave.functions.timebuckets import sliding
 from logweave.operators.windows import LENGTH_S, SLIDE_S, window_ip_counts
+from logweave.session import stored
 
 HUB_PREFIX = "IP="
 # Leaf kinds: parsed field, vertex name prefix, edge label, vertex id tag.
@@ -91,6 +92,16 @@ def edges(parsed: DataFrame, length_s: float = LENGTH_S, slide_s: float = SLIDE_
     )
 
 
+def stored_graph(parsed: DataFrame, length_s: float = LENGTH_S, slide_s: float = SLIDE_S) -> tuple[DataFrame, DataFrame]:
+    """(vertices, edges) of every window, both kept as tables in the shared work
+    folder. The records are stored first, so that the log is parsed only once."""
+    records = stored(parsed.select("arrival_ts", "row_uid", "ip", *[f for f, _, _, _ in LEAVES]), "graph-records")
+    return (
+        stored(vertices(records, length_s, slide_s), "graph-vertices"),
+        stored(edges(records, length_s, slide_s), "graph-edges"),
+    )
+
+
 def triplets(parsed: DataFrame, length_s: float = LENGTH_S, slide_s: float = SLIDE_S) -> DataFrame:
     """Every edge with its hub and leaf names. Both names are functions of the
     record the edge comes from, so no join with the vertex set is needed."""

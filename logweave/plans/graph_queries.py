@@ -10,18 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logweave.operators import graph, loggraph, logs
+from logweave.session import stored
 from logweave.sources.tables import read_table
 
 
 def campus(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """(vertices, edges) of the campus graph."""
-    nodes = read_table(spark, folder, "campus_nodes")
+    """(vertices, edges) of the campus graph. The vertices are built once and stored,
+    since queries join them several times."""
     links = read_table(spark, folder, "campus_links")
-    return graph.build_vertices(nodes, links), links
+    return stored(graph_build(spark, folder), "campus-vertices"), links
 
 
 def graph_build(spark: SparkSession, folder: str) -> DataFrame:
-    return campus(spark, folder)[0]
+    return graph.build_vertices(read_table(spark, folder, "campus_nodes"), read_table(spark, folder, "campus_links"))
 
 
 def graph_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,11 +57,8 @@ def _parsed_with_uid(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def log_graph(spark: SparkSession, folder: str) -> DataFrame:
-    return loggraph.vertices(_parsed_with_uid(spark, folder))
-
-
-def log_graph_edges(spark: SparkSession, folder: str) -> DataFrame:
-    return loggraph.edges(_parsed_with_uid(spark, folder))
+    """Vertices of the client-activity graph; its edges are stored beside them."""
+    return loggraph.stored_graph(_parsed_with_uid(spark, folder))[0]
 
 
 def log_graph_triplets(spark: SparkSession, folder: str) -> DataFrame:

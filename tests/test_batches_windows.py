@@ -65,6 +65,14 @@ def test_window_counts_and_graph_shape(spark):
     assert loggraph.vertices_with_prefix(p, "").count() == verts.count()
 
 
+def test_stored_graph_keeps_edges_with_their_vertices(spark):
+    verts, links = loggraph.stored_graph(_parsed(spark))
+    ids = {(r.window_start, r.vertex_id) for r in verts.collect()}
+    ends = links.collect()
+    assert len(ids) == 14 + 18 + 10 + 5 and len(ends) == 12 + 16 + 8 + 4
+    assert all({(e.window_start, e.src), (e.window_start, e.dst)} <= ids for e in ends)
+
+
 def test_reduce_group_and_top(spark):
     p = _parsed(spark)
     n = {(_sec(r.window_start), r.resp_code): r.n for r in windows.window_status_counts(p).collect()}
