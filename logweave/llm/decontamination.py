@@ -1,16 +1,16 @@
 """Passages of test items inside training documents.
 
 A leaked item is rarely an exact copy: words are changed, left out or added. A
-copy still shares short word sequences with the item, so the search runs in two
-steps over whole texts:
+copy still shares short word sequences with the item, so the search runs in
+three steps over whole texts:
 
-1. Seeds. The n-grams of the test items are counted over all documents. Each
-   item keeps the rarest n-gram of every few words as its seeds, so seeds cover
-   the whole item, seldom occur by chance, and an item whose every n-gram is
-   frequent (because it leaked everywhere) still has some.
-2. Alignment. Around each seed found in a document, item and passage are aligned
-   word by word with the Smith-Waterman recurrence. The score is the share of the
-   item that the alignment covers, less its edits.
+1. Seeds. Every n-gram of an item is a seed, however frequent it is: any of them
+   may be the only one that the edits of a copy left intact.
+2. Bound. An alignment can't match more words than item and passage have in
+   common. Most seeds that occur by chance are refuted by that count.
+3. Alignment. Around the other seeds, item and passage are aligned word by word
+   with the Smith-Waterman recurrence. The score is the share of the item that the
+   alignment covers, less its edits.
 
 Test items are few beside the corpus. They are taken in blocks of bounded size
 that are sent to the tasks; a larger benchmark means more passes, not more
@@ -68,19 +68,21 @@ class Items:
         words = [word_hashes(t)[0] for t in texts]
         kept = [i for i, w in enumerate(words) if len(w) >= min_words]
         self.n, self.ids, self.words = n, [ids[i] for i in kept], [words[i] for i in kept]
+        self.counts = [np.unique(w, return_counts=True) for w in self.words]
         grams = [ngram_hashes(w, n) for w in self.words]
-        self.grams = np.concatenate([*grams, np.empty(0, np.uint64)])
-        self.item = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
-        self.place = np.concatenate([*(np.arange(len(g)) for g in grams), np.empty(0, int)])
-
-    def keep_rarest(self, counts: dict[int, int], spacing: int) -> None:
-        """Keep as seeds the rarest n-gram among every ``spacing`` in a row."""
-        seen = np.array([counts.get(g, 0) for g in self.grams.view(np.int64).tolist()], np.int64)
-        order = np.lexsort((self.place, seen, self.place // spacing, self.item))
-        group = np.stack([self.item[order], self.place[order] // spacing], 1)
-        seeds = order[np.r_[True, (np.diff(group, axis=0) != 0).any(1)]] if len(order) else order
-        seeds = seeds[np.argsort(self.grams[seeds], kind="stable")]
-        self.grams, self.item, self.place = self.grams[seeds], self.item[seeds], self.place[seeds]
+        seeds = np.concatenate([*grams, np.empty(0, np.uint64)])
+        order = np.argsort(seeds, kind="stable")
+        self.grams = seeds[order]
+        self.item = np.repeat(np.arange(len(grams)), [len(g) for g in grams])[order]
+        self.place = np.concatenate([*(np.arange(len(g)) for g in grams), np.empty(0, int)])[order]
+
+    def common_words(self, item: int, windows: np.ndarray) -> np.ndarray:
+        """How many words each window has in common with the item, repeats included."""
+        known, counts = self.counts[item]
+        at = np.minimum(np.searchsorted(known, windows), len(known) - 1)
+        cells = (at + np.arange(len(windows))[:, None] * len(known))[known[at] == windows]
+        held = np.bincount(cells, minlength=len(windows) * len(known)).reshape(len(windows), -1)
+        return np.minimum(held, counts).sum(1)
 
     def leaks(self, text: str | None, edit: float, min_score: float) -> Iterator[tuple]:
         """The best passage of the text for each item that it holds."""
@@ -106,6 +108,10 @@ class Items:
                 cells = np.array(places[k : k + 256])[:, None] + np.arange(width)
                 inside = (cells >= 0) & (cells < len(words))
                 cut = np.where(inside, words[np.clip(cells, 0, len(words) - 1)], np.uint64(0))
+                near = self.common_words(item, cut) / size >= min_score
+                if not near.any():
+                    continue
+                cells, cut = cells[near], cut[near]
                 score, first, last = align(self.words[item], cut, edit)
                 i = int(score.argmax())
                 best = max(best, (float(score[i]) / size, int(cells[i, first[i]]), int(cells[i, last[i]])))
@@ -122,7 +128,6 @@ def find_leaks(
     item_id_col: str = "item_id",
     item_text_col: str = "text",
     n: int = 3,
-    spacing: int = 4,
     edit: float = 0.5,
     min_score: float = 0.5,
     min_words: int = 8,
@@ -152,20 +157,6 @@ def find_leaks(
         sought = Items(rows.item_id.tolist(), rows.text.tolist(), n, min_words)
         if not sought.ids:
             continue
-        known = spark.sparkContext.broadcast(np.unique(sought.grams))
-
-        def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            grams = known.value
-            for batch in batches:
-                seen = np.zeros(len(grams), np.int64)
-                for text in batch.text:
-                    own = ngram_hashes(word_hashes(text)[0], n)
-                    at = np.minimum(np.searchsorted(grams, own), len(grams) - 1)
-                    seen += np.bincount(at[grams[at] == own], minlength=len(grams))
-                yield pd.DataFrame({"gram": grams[seen > 0].view(np.int64), "seen": seen[seen > 0]})
-
-        counts = texts.select("text").mapInPandas(count, "gram long, seen long").groupBy("gram").sum("seen").collect()
-        sought.keep_rarest({g: c for g, c in counts}, spacing)
         seeds = spark.sparkContext.broadcast(sought)
 
         def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

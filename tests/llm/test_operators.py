@@ -28,6 +28,15 @@ def test_leaks_are_found_edited_and_clean_texts_left(spark):
     assert decontamination.find_leaks(docs, bench.limit(0)).count() == 0
 
 
+def test_leak_is_found_when_edits_touch_every_stretch_of_the_item(spark):
+    """Two changed words of 15 leave only a few 3-grams, and none of the rarest."""
+    item = [f"word{i}" for i in range(15)]
+    edited = [w if i not in (5, 13) else f"changed{i}" for i, w in enumerate(item)]
+    docs = spark.createDataFrame([(1, " ".join(["before"] * 20 + edited + ["after"] * 20), "")], DOC)
+    bench = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    assert [(r.doc_id, r.item_id, r.score) for r in decontamination.find_leaks(docs, bench).collect()] == [(1, 7, 0.8)]
+
+
 def test_alignment_scores_like_the_plain_recurrence():
     rng = np.random.default_rng(2)
     for _ in range(30):
