@@ -140,9 +140,10 @@ def main_text(page: str | None, window: int = 3, share: float = 0.25) -> str:
     of the densest text on the page. Where class names set the whole page apart,
     they are ignored."""
     for use_names in (True, False):
-        lines = page_lines(page or "", use_names)
-        marked = any(line.text and line.in_article and not line.apart for line in lines)
-        own = [bool(line.text) and not line.apart and (line.in_article or not marked) for line in lines]
+        # Adjacent tags leave empty lines, which say nothing about the distance of two texts.
+        lines = [line for line in page_lines(page or "", use_names) if line.text]
+        marked = any(line.in_article and not line.apart for line in lines)
+        own = [not line.apart and (line.in_article or not marked) for line in lines]
         weights = [
             (len(line.text) if marked else max(0, len(line.text) - line.linked)) if mine else 0
             for line, mine in zip(lines, own)

@@ -58,6 +58,8 @@ def test_main_text_without_the_rest_of_the_page():
     assert main_text.main_text(None) == main_text.main_text("") == main_text.main_text("<nav>Menu</nav>") == ""
     bare = "<div id=menu><a>A</a></div><div><p>" + "Long text. " * 20 + "</p><p>End.</p></div><div class='footer'>F</div>"
     assert main_text.main_text(bare) == ("Long text. " * 20).strip() + "\nEnd."
+    titled = "<div><h1>Title</h1></div><div><p>" + "Long text. " * 20 + "</p></div><div><div><p>End.</p></div></div>"
+    assert main_text.main_text(titled) == "Title\n" + ("Long text. " * 20).strip() + "\nEnd."
 
 
 def test_shards_have_gapless_slots_and_grow_into_the_new_one_only(spark):
