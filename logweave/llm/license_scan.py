@@ -49,7 +49,7 @@ class Notice:
 
     def __init__(self, label: str, phrase: str, chars_per_error: int):
         self.label, self.phrase, self.size = label, phrase, len(phrase)
-        self.errors = self.size // chars_per_error
+        self.errors = max(self.size // chars_per_error, int(" " in phrase))
         cuts = [self.size * i // (self.errors + 1) for i in range(self.errors + 2)]
         self.pieces = [(phrase[a:b].encode(), a) for a, b in zip(cuts, cuts[1:])]
         fuzzy = b"{e<=%d}" % self.errors if self.errors else b""
@@ -89,7 +89,7 @@ def find_notices(docs: DataFrame, text: Column, id_col: str = "doc_id", notices:
 
     ``notices`` are pairs of label and phrase; a phrase is written as its words in
     lower case with single spaces. One error is allowed per ``chars_per_error``
-    characters. A null text is empty. Repeated rows stay, other columns are left
+    characters, and one in any phrase of several words. A null text is empty. Repeated rows stay, other columns are left
     out.
     """
     ship_package(docs.sparkSession)

@@ -122,7 +122,7 @@ def test_chat_events_fold_and_read_back(spark):
 
 
 def test_notices_with_and_without_mistakes(spark):
-    texts = ["Under the MIT-License; mit license", "see the Apach License, Version 2.0", "permit license", None, "", "General\nPublic  License", "é mit licenseé"]
+    texts = ["Under the MIT-License; mit license", "see the Apach License, Version 2.0", "permit license", None, "", "General\nPublic  License", "é mit licenseé", "The MIT licence"]
     docs = spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], DOC)
     found = {r.doc_id: r for r in license_scan.find_notices(docs, F.col("text")).collect()}
     places = lambda i: [(m.label, m.word, m.errors) for m in found[i].matches]
@@ -130,3 +130,4 @@ def test_notices_with_and_without_mistakes(spark):
     assert ("apache", 2, 1) in places(1)
     assert places(2) == places(3) == places(4) == places(6) == []
     assert places(5) == [("gpl", 0, 0)] and found[5].n_words == 3
+    assert places(7) == [("mit", 1, 1)]
