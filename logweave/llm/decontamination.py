@@ -12,6 +12,8 @@ three steps over whole texts:
    with the Smith-Waterman recurrence. The score is the share of the item that the
    alignment covers, less its edits.
 
+Something like a short item occurs by chance, so only exact copies of it count.
+
 Test items are few beside the corpus. They are taken in blocks of bounded size
 that are sent to the tasks; a larger benchmark means more passes, not more
 memory. Documents are never shuffled.
@@ -67,6 +69,10 @@ class Items:
     def __init__(self, ids: list[int], texts: list[str], n: int, min_words: int):
         words = [word_hashes(t)[0] for t in texts]
         kept = [i for i, w in enumerate(words) if len(w) >= min_words]
+        self.short: dict[int, dict[int, list[int]]] = {}  # number of words, their hash, ids
+        for id_, w in zip(ids, words):
+            if 0 < len(w) < min_words:
+                self.short.setdefault(len(w), {}).setdefault(int(ngram_hashes(w, len(w))[0]), []).append(id_)
         self.n, self.ids, self.words = n, [ids[i] for i in kept], [words[i] for i in kept]
         self.counts = [np.unique(w, return_counts=True) for w in self.words]
         grams = [ngram_hashes(w, n) for w in self.words]
@@ -87,6 +93,16 @@ class Items:
     def leaks(self, text: str | None, edit: float, min_score: float) -> Iterator[tuple]:
         """The best passage of the text for each item that it holds."""
         words, starts, ends, data = word_hashes(text)
+        for size, sought in self.short.items():
+            if size <= len(words):
+                runs = ngram_hashes(words, size)
+                held = np.flatnonzero(np.isin(runs, np.array(list(sought), np.uint64)))
+                for run, first in zip(*np.unique(runs[held], return_index=True)):
+                    at = int(held[first])
+                    passage = data[starts[at] : ends[at + size - 1]].decode("utf-8", "replace")
+                    yield from ((id_, 1.0, at, size, passage) for id_ in sought[int(run)])
+        if not self.ids:
+            return
         grams = ngram_hashes(words, self.n)
         low = np.searchsorted(self.grams, grams, "left")
         hit = np.flatnonzero((low < len(self.grams)) & (self.grams[np.minimum(low, len(self.grams) - 1)] == grams))
@@ -137,8 +153,8 @@ def find_leaks(
     for an exact copy), first_word and n_words of the passage, and the passage.
 
     Equal items count as one, under their smallest id. Items of fewer than
-    ``min_words`` words occur by chance and are not searched for. Null and empty
-    texts hold nothing; rows without an id keep a null id. A repeated document
+    ``min_words`` words are found as exact copies only. Null and empty texts hold
+    nothing; rows without an id keep a null id. A repeated document
     gives its rows again. ``block_chars`` bounds the item text sent to the tasks
     at a time.
     """
@@ -155,7 +171,7 @@ def find_leaks(
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).orderBy("item_id").toPandas()
         sought = Items(rows.item_id.tolist(), rows.text.tolist(), n, min_words)
-        if not sought.ids:
+        if not sought.ids and not sought.short:
             continue
         seeds = spark.sparkContext.broadcast(sought)
 

@@ -37,6 +37,13 @@ def test_leak_is_found_when_edits_touch_every_stretch_of_the_item(spark):
     assert [(r.doc_id, r.item_id, r.score) for r in decontamination.find_leaks(docs, bench).collect()] == [(1, 7, 0.8)]
 
 
+def test_short_items_are_found_as_exact_copies_only(spark):
+    docs = [(1, "Asked: who wrote the Iliad? Homer. Who wrote the Iliad", ""), (2, "who wrote the long Iliad", ""), (3, "yes", ""), (4, "yesterday", "")]
+    bench = spark.createDataFrame([(7, "Who wrote the Iliad?"), (8, "Yes!"), (9, "?")], "item_id long, text string")
+    rows = sorted(decontamination.find_leaks(spark.createDataFrame(docs, DOC), bench).collect())
+    assert [tuple(r) for r in rows] == [(1, 7, 1.0, 1, 4, "who wrote the Iliad"), (3, 8, 1.0, 0, 1, "yes")]
+
+
 def test_alignment_scores_like_the_plain_recurrence():
     rng = np.random.default_rng(2)
     for _ in range(30):
