@@ -25,10 +25,11 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from logweave.session import ship_package
 
@@ -36,7 +37,8 @@ from logweave.session import ship_package
 PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 CUT = regex.compile(r" (?=\S)")
 UNEVEN = regex.compile(r" (?:\s|$)")
-PORTION = 1 << 19  # characters worked on together
+PORTION = 1 << 18  # characters worked on together
+TEXTS = 256  # texts taken out of an Arrow batch at once
 NEVER = 1 << 40  # rank of a pair that isn't merged
 
 
@@ -266,38 +268,29 @@ def read_vocabulary(path: str | None = None) -> str:
         return f.read()
 
 
-def token_ids(spark: SparkSession, text: Column, vocabulary: str) -> Column:
-    """Binary column with the token ids of ``text``, 4 little-endian bytes each."""
+def encode_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per document: id, token_ids (4 little-endian bytes each), decoded, the
+    text they decode to, and intact, whether that is the document's text.
+
+    Null and empty texts have no tokens. Repeated rows stay; other columns are
+    left out. A task works on a few hundred texts at a time and sends them on.
+    """
+    spark = docs.sparkSession
     ship_package(spark)
     shared = spark.sparkContext.broadcast(vocabulary)  # one file of a few MB
+    ids = docs.select(F.col(id_col), F.col(text_col).alias("__text"))
+    schema = StructType([ids.schema[0], *StructType.fromDDL("token_ids binary, decoded string, intact boolean")])
 
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         machine = transducer(shared.value)
-        for texts in batches:
-            yield pd.Series(machine.encode_all(texts), dtype=object)
-
-    return encode(text)
-
-
-def decoded_text(spark: SparkSession, ids: Column, vocabulary: str) -> Column:
-    """The text of a column of token ids made by :func:`token_ids`."""
-    ship_package(spark)
-    shared = spark.sparkContext.broadcast(vocabulary)
-
-    @F.pandas_udf("string")
-    def decode_all(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        known = token_bytes(shared.value)
-        for ids in batches:
-            yield pd.Series([decode(x, known) for x in ids], dtype=object)
-
-    return decode_all(ids)
-
-
-def encode_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: id, token_ids and decoded, the text they decode to.
-    Null and empty texts have no tokens. Repeated rows stay; other columns are
-    left out."""
-    spark = docs.sparkSession
-    encoded = docs.select(F.col(id_col), token_ids(spark, F.col(text_col), vocabulary).alias("token_ids"))
-    return encoded.withColumn("decoded", decoded_text(spark, F.col("token_ids"), vocabulary))
+        for batch in batches:
+            for at in range(0, len(batch), TEXTS):
+                part = batch.slice(at, TEXTS)
+                texts = [text or "" for text in part.column(1).to_pylist()]
+                tokens = machine.encode_all(texts)
+                decoded = [decode(t, machine.bytes_of) for t in tokens]
+                intact = [a == b for a, b in zip(texts, decoded)]
+                columns = [part.column(0), pa.array(tokens, pa.binary()), pa.array(decoded, pa.string()), pa.array(intact, pa.bool_())]
+                yield pa.RecordBatch.from_arrays(columns, schema.names)
+
+    return ids.mapInArrow(encode, schema)
