@@ -16,7 +16,8 @@ from logweave.session import stored
 
 
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the documents that the quality classifier accepts."""
+    """Keep the documents that the quality classifier accepts. A null text is judged as
+    an empty one, and repeated rows are judged alike."""
     model = quality.fit(docs, table(spark, folder, "labels"))
     scored = docs.withColumn("__score", quality.quality_score(docs, model))
     return scored.where(F.col("__score") >= quality.GOOD).drop("__score")
@@ -24,25 +25,26 @@ def drop_poor_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each class of near duplicates, the one with the smallest
-    id. Documents without an id can't be told apart and all stay."""
+    id. Null texts count as empty ones, which are copies of each other. Rows that repeat
+    an id stay together; documents without an id can't be told apart and all stay."""
     classes = near_duplicates.near_duplicates(docs)
     copies = classes.where("doc_id <> class_id").select(F.col("doc_id").alias("__copy")).distinct()
     return docs.join(copies, F.col("doc_id") == F.col("__copy"), "left_anti")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item, exactly or edited."""
+    """Drop the documents that hold a benchmark item, exactly or edited. Null texts hold
+    none; all rows of a document that does go."""
     leaks = decontamination.find_leaks(docs, table(spark, folder, "benchmark"))
     leaked = leaks.select(F.col("doc_id").alias("__leaked")).distinct()
     return docs.join(leaked, F.col("doc_id") == F.col("__leaked"), "left_anti")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of each document and whether they decode to its text."""
-    vocabulary = bpe.read_vocabulary()
-    encoded = docs.select("doc_id", "text", bpe.token_ids(spark, F.col("text"), vocabulary).alias("token_ids"))
-    intact = bpe.decoded_text(spark, F.col("token_ids"), vocabulary) == F.coalesce("text", F.lit(""))
-    return encoded.select("doc_id", "token_ids", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), intact.alias("intact"))
+    """Token ids of each document and whether they decode to its text. Null texts have
+    no tokens; repeated rows are encoded each."""
+    encoded = bpe.encode_documents(docs, bpe.read_vocabulary())
+    return encoded.select("doc_id", "token_ids", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "intact")
 
 
 STAGES = [
