@@ -21,6 +21,7 @@ from __future__ import annotations
 import codecs
 import json
 import os
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -34,7 +35,7 @@ from pyspark.sql.types import StructType
 from logweave.session import ship_package
 
 # The split pattern of byte-level vocabularies of this family.
-PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 CUT = regex.compile(r" (?=\S)")
 UNEVEN = regex.compile(r" (?:\s|$)")
 PORTION = 1 << 18  # characters worked on together
@@ -42,6 +43,34 @@ TEXTS = 256  # texts taken out of an Arrow batch at once
 NEVER = 1 << 40  # rank of a pair that isn't merged
 
 
+@lru_cache
+def members(kind: str) -> str:
+    """The characters of a class like ``\\p{L}`` as ranges for a regular expression.
+    The tokenizers library says which they are, since versions of Unicode differ."""
+    from tokenizers import Regex
+    from tokenizers.pre_tokenizers import Split
+
+    split, ranges = Split(Regex(kind), "removed"), []
+    for first, last in ((0, 0xD7FF), (0xE000, 0x10FFFF)):  # without surrogates
+        for at in range(first, last + 1, 1 << 16):
+            end = min(at + (1 << 16), last + 1)
+            others = [span for _, span in split.pre_tokenize_str("".join(map(chr, range(at, end))))]
+            edges = [0, *(x for span in others for x in span), end - at]
+            ranges += [f"\\U{at + a:08x}-\\U{at + b - 1:08x}" for a, b in zip(edges[::2], edges[1::2]) if b > a]
+    return "".join(ranges)
+
+
+@lru_cache
+def split_pattern(pattern: str) -> re.Pattern:
+    """A vocabulary's split pattern, compiled with the library's classes."""
+    for kind in (r"\p{L}", r"\p{N}"):
+        pattern = pattern.replace(f"[{kind}]", kind)
+        pattern = re.sub(r"(\[\^[^]]*)" + re.escape(kind), lambda m: m[1] + members(kind), pattern)
+        pattern = pattern.replace(kind, f"[{members(kind)}]")
+    space = members(r"\s")
+    return re.compile(pattern.replace(r"[^\s", "[^" + space).replace(r"\s", f"[{space}]").replace(r"\S", f"[^{space}]"))
+
+
 def byte_letters() -> dict[str, int]:
     """The printable letter that stands for each byte in the vocabulary file:
     visible Latin-1 characters are themselves, the other bytes follow from 256."""
@@ -93,6 +122,7 @@ class Transducer:
         self.special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
         names = sorted(self.special, key=len, reverse=True)
         self.specials = regex.compile("(" + "|".join(map(regex.escape, names)) + ")") if names else None
+        self.split = split_pattern(PATTERN)
         self.words: dict[str, bytes] = {}  # tokens of what follows a cut, with its space
         self.runs: dict[str, bytes] = {}  # tokens of what the split pattern leaves whole
         self.memory, self.held = memory, 0
@@ -174,8 +204,8 @@ class Transducer:
             self.words, self.runs, self.held = {}, {}, 0
         new = [w for w in words if w not in self.words]
         self.held += sum(map(len, new)) + 16 * len(new)
-        parts = [PATTERN.findall(" " + w) for w in new]
-        runs = {r for p in (*parts, *map(PATTERN.findall, heads)) for r in p}
+        parts = [self.split.findall(" " + w) for w in new]
+        runs = {r for p in (*parts, *map(self.split.findall, heads)) for r in p}
         by_size: dict[int, list[tuple[str, bytes]]] = {}
         for r in runs:
             if r not in self.runs:
@@ -215,7 +245,7 @@ class Transducer:
         def flush():
             self._learn([head for _, _, head, _ in waiting], set().union(*(words for *_, words in waiting)))
             for out, place, head, words in waiting:
-                first = [self.runs[r] for r in PATTERN.findall(head)]
+                first = [self.runs[r] for r in self.split.findall(head)]
                 out[place] = b"".join([*first, *map(self.words.__getitem__, words)])
             waiting.clear()
 

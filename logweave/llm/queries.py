@@ -13,7 +13,21 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm import bpe, chat, decontamination, license_scan, main_text, near_duplicates, quality, sharding, url_rules, vector_search
+from logweave.llm import (
+    bpe,
+    chat,
+    decontamination,
+    hard_negatives,
+    lexical_search,
+    license_scan,
+    main_text,
+    near_duplicates,
+    packing,
+    quality,
+    sharding,
+    url_rules,
+    vector_search,
+)
 from logweave.session import ship_package
 from logweave.sources.tables import table_path
 
@@ -127,3 +141,22 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth vector and each of its five best positives.
+    Every seventh vector counts as the next class, as a wrong label would."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine_hard_negatives(table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, label)
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best by their words."""
+    return lexical_search.rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"), k=10)
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The pieces of every document in training sequences of 2048 tokens, with a
+    checksum of their token ids."""
+    pieces = packing.pack_documents(table(spark, folder, "documents"), packing.read_vocabulary(), length=2048, end_id=1)
+    return pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

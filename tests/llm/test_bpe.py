@@ -24,6 +24,12 @@ def test_same_tokens_and_text_as_the_library(text):
     assert bpe.decode(got, MACHINE.bytes_of) == LIBRARY.decode(ids, skip_special_tokens=False) == text
 
 
+def test_every_character_is_split_as_the_library_does():
+    text = "".join(f":{chr(i)}:" for i in range(0, 0x110000, 7) if not 0xD800 <= i < 0xE000)
+    ids = LIBRARY.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(MACHINE.encode_all([text])[0], "<u4").tolist() == ids
+
+
 @settings(deadline=None, max_examples=100)
 @given(st.lists(st.tuples(st.sampled_from(["a", "ab", "the", "tion", "-", "=-", "er"]), st.integers(1, 300)), min_size=1, max_size=6))
 def test_windows_of_a_long_run_give_the_same_tokens(parts):
