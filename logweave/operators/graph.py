@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweave.operators.joins import lookup_join
+from logweave.session import stored
 
 
 def build_vertices(nodes: DataFrame, links: DataFrame, id_col: str = "node_id") -> DataFrame:
@@ -104,3 +105,25 @@ def subject_enrollment_counts(vertices: DataFrame, edges: DataFrame) -> DataFram
     return named.select(
         F.col("dst").alias("subject_id"), "subject", "n_students", "n_teachers"
     )
+
+
+def shared_members(vertices: DataFrame, edges: DataFrame, label: str = "enrolled", parts: int = 16, many: int = 256) -> DataFrame:
+    """How many sources each pair of destinations has in common by edges with ``label``,
+    ignoring case: subject_a, subject_b (the smaller id first), name_a, name_b, n_students.
+
+    Destinations meet through their common members, so pairs without any never arise.
+    A member of more than ``many`` destinations has very many pairs; its edges are dealt
+    into ``parts`` that meet all of them in tasks of their own. Pairs are counted before
+    they are shuffled."""
+    links = edges.where(F.lower("label") == label.lower()).select("src", "dst").distinct()
+    wide = links.groupBy("src").agg((F.count("*") > many).alias("wide"))
+    links = stored(links.join(wide, "src"), "members")
+    part = F.when(F.col("wide"), F.pmod(F.xxhash64("dst"), F.lit(parts)).cast("int")).otherwise(0)
+    every = F.explode(F.when(F.col("wide"), F.sequence(F.lit(0), F.lit(parts - 1))).otherwise(F.array(F.lit(0))))
+    left = links.select("src", F.col("dst").alias("subject_a"), part.alias("part"))
+    right = links.select("src", F.col("dst").alias("subject_b"), every.alias("part"))
+    counts = left.join(right, ["src", "part"]).where("subject_a < subject_b").groupBy("subject_a", "subject_b").agg(F.count("*").alias("n_students"))
+    named = counts
+    for end in ("a", "b"):
+        named = named.join(_names(vertices, f"subject_{end}", f"name_{end}"), on=f"subject_{end}", how="left")
+    return named.select("subject_a", "subject_b", "name_a", "name_b", "n_students")

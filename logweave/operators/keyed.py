@@ -174,3 +174,39 @@ def compact_store(spark: SparkSession, root: str) -> DataFrame:
         spark.createDataFrame(list(last.items()), "stream string, last long").write.mode("overwrite").parquet(f"{root}/covered/number={newest}")
         resolve(writes).write.mode("overwrite").parquet(f"{root}/snapshots/number={newest}")
     return spark.read.schema(schema).parquet(f"{root}/snapshots/number={newest}")
+
+
+def with_last_write(requests: DataFrame, writes: DataFrame, slot_s: float = 600) -> DataFrame:
+    """Each parsed request with what the store last recorded of its client before it
+    arrived: record_id, arrival_ts, ip, method, request, last_seen, last_request and
+    last_respcode, the last three null for a client not seen before. Writes that were
+    replaced later count too; of writes at the same time the greatest record_id does.
+
+    Requests and writes are put in order within time slots, so one busy client is many
+    small groups. A slot starts with the client's newest write from any earlier slot;
+    that one is found on a row per client and slot.
+    """
+    slot = lambda us: F.floor(us / F.lit(int(slot_s * 1_000_000))).alias("slot")
+    seen = F.struct(F.col("write_time_us").alias("us"), "record_id", F.col("request").alias("last_request"), F.col("respcode").alias("last_respcode"))
+    asked = requests.select("ip", F.unix_micros("arrival_ts").alias("us"), F.struct("record_id", "arrival_ts", "method", "request").alias("asked"))
+    asked = asked.select("ip", slot(F.col("us")), "us", "asked")
+    clients = asked.select("ip").distinct()
+    known = writes.join(clients, "ip", "left_semi").select("ip", slot(F.col("write_time_us")), F.col("write_time_us").alias("us"), seen.alias("seen"))
+
+    nothing = F.lit(None).cast(known.schema["seen"].dataType)
+    newest = known.groupBy("ip", "slot").agg(F.max("seen").alias("seen"), F.lit(False).alias("asks"))
+    newest = newest.union(asked.select("ip", "slot").distinct().select("ip", "slot", nothing, F.lit(True)))
+    newest = newest.groupBy("ip", "slot").agg(F.max("seen").alias("seen"), F.max("asks").alias("asks"))
+    before = Window.partitionBy("ip").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    carried = newest.select("ip", "slot", "asks", F.last("seen", ignorenulls=True).over(before).alias("seen")).where("asks AND seen IS NOT NULL")
+
+    no_request = F.lit(None).cast(asked.schema["asked"].dataType).alias("asked")
+    rows = asked.withColumn("seen", nothing).unionByName(known.withColumn("asked", no_request)).unionByName(
+        carried.select("ip", "slot", F.col("seen.us").alias("us"), no_request, "seen")
+    )
+    # A write at the very time of a request comes after it.
+    order = Window.partitionBy("ip", "slot").orderBy("us", F.col("asked").isNull(), "seen.record_id").rowsBetween(Window.unboundedPreceding, 0)
+    last = rows.select("ip", "asked", F.last("seen", ignorenulls=True).over(order).alias("seen")).where("asked IS NOT NULL")
+    return last.select(
+        "asked.record_id", "asked.arrival_ts", "ip", "asked.method", "asked.request", F.timestamp_micros("seen.us").alias("last_seen"), "seen.last_request", "seen.last_respcode"
+    )

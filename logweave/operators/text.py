@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.functions.text import space_tokens
@@ -32,3 +32,19 @@ def word_count(lines: DataFrame, width_s: float = 2, ts: str = "arrival_ts", lin
     b = tumbling(F.col(ts), width_s)
     words = lines.select(b.start.alias("batch_start"), F.explode(space_tokens(F.col(line))).alias("word"))
     return words.groupBy("batch_start", "word").agg(F.count(F.lit(1)).alias("n"))
+
+
+def trending_words(counts: DataFrame, k: int = 10, width_s: float = 3600) -> DataFrame:
+    """The ``k`` words of each hour whose count grew most over the hour before, from
+    (hour_start, word, n): hour_start, rank, word, n, n_before. Ties go to the word that
+    comes first in code-point order; a word new in the hour had 0 before.
+
+    Every count also stands in the next hour as the one before, so a single grouped sum
+    puts both side by side. Each task ranks its own words before the shuffle."""
+    later = F.timestamp_micros(F.unix_micros("hour_start") + int(width_s * 1_000_000))
+    now = counts.select("hour_start", "word", "n", F.lit(0).cast("bigint").alias("n_before"))
+    before = counts.select(later.alias("hour_start"), "word", F.lit(0).cast("bigint").alias("n"), F.col("n").alias("n_before"))
+    both = now.union(before).groupBy("hour_start", "word").agg(F.sum("n").alias("n"), F.sum("n_before").alias("n_before"))
+    order = Window.partitionBy("hour_start").orderBy(F.desc(F.col("n") - F.col("n_before")), "word")
+    ranked = both.where("n > n_before").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("hour_start", "rank", "word", "n", "n_before")

@@ -51,6 +51,12 @@ def subject_enrollment_counts(spark: SparkSession, folder: str) -> DataFrame:
     return graph.subject_enrollment_counts(v, e)
 
 
+def subject_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Students that each pair of subjects has in common."""
+    v, e = campus(spark, folder)
+    return graph.shared_members(v, e)
+
+
 def _parsed_with_uid(spark: SparkSession, folder: str) -> DataFrame:
     events = read_table(spark, folder, "log_events", with_row_uid=True)
     return logs.log_parse(events, keep=("record_id", "arrival_ts", "row_uid"))
@@ -125,3 +131,11 @@ SUBJECT_ENROLLMENT_COUNTS_SQL = (
     "count(DISTINCT e.src) FILTER (WHERE lower(e.label) = 'teaches') AS n_teachers "
     "FROM campus_links e JOIN v ON v.id = e.dst GROUP BY e.dst, v.attr"
 )
+SUBJECT_OVERLAP_SQL = """
+WITH links AS (SELECT DISTINCT src, dst FROM campus_links WHERE lower(label) = 'enrolled'),
+names AS (SELECT node_id, min(attr) AS attr FROM campus_nodes GROUP BY node_id)
+SELECT a.dst AS subject_a, b.dst AS subject_b, any_value(x.attr) AS name_a, any_value(y.attr) AS name_b, count(*) AS n_students
+FROM links a JOIN links b ON a.src = b.src AND a.dst < b.dst
+LEFT JOIN names x ON x.node_id = a.dst LEFT JOIN names y ON y.node_id = b.dst
+GROUP BY a.dst, b.dst
+"""

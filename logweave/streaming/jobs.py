@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logweave.functions.timebuckets import tumbling
-from logweave.operators import keyed, logs, text
+from logweave.functions.timebuckets import sliding, tumbling
+from logweave.operators import keyed, logs, text, traffic
 from logweave.operators.batches import rank_methods
 from logweave.streaming import sinks
 
@@ -281,6 +281,50 @@ def read_deduplicated(spark: SparkSession, out: str) -> DataFrame:
     return logs.redelivery_dedup(spark.read.parquet(out), "n_deliveries")
 
 
+def write_sessions(events: DataFrame, out: str, checkpoint: str, gap_s: float = 1800) -> DataFrame:
+    """One incremental run of the visit report: land the new events, then replace the
+    table of visits under ``out`` with those of all events so far.
+
+    Visits come from the landed events, not from a running state. So a late event joins
+    two visits or splits none, whatever order the events came in, and a run that was
+    stopped is simply made again."""
+    spark = events.sparkSession
+    dedup_job(events, f"{out}/events", checkpoint)
+    requests = logs.log_parse(read_deduplicated(spark, f"{out}/events"))
+    traffic.client_sessions(requests, gap_s).write.mode("overwrite").parquet(f"{out}/sessions")
+    return spark.read.parquet(f"{out}/sessions")
+
+
+def write_traffic_report(events: DataFrame, out: str, checkpoint: str) -> DataFrame:
+    """One incremental run of the traffic report: land the new events, then replace the
+    hourly table and the quarantine of lines that don't parse under ``out``. A client
+    counts as new in the first hour that any event so far shows, so late deliveries
+    correct the report, and repeated ones leave it as it is."""
+    spark = events.sparkSession
+    dedup_job(events, f"{out}/events", checkpoint)
+    kept = read_deduplicated(spark, f"{out}/events")
+    logs.log_rejects(kept).write.mode("overwrite").parquet(f"{out}/quarantine")
+    traffic.hourly_traffic(logs.log_parse(kept)).write.mode("overwrite").parquet(f"{out}/report")
+    return spark.read.parquet(f"{out}/report")
+
+
+def last_seen_job(events: DataFrame, store: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Write each request with what the keyed store last recorded of its client."""
+    return run_batches(logs.log_parse(events), lambda b, i: sinks.write_batch(keyed.with_last_write(b, store), out, i), checkpoint, trigger)
+
+
+def trending_words_job(lines: DataFrame, out: str, checkpoint: str, width_s: float = 3600, trigger: dict | None = None) -> StreamingQuery:
+    """Count the words of each hour. :func:`read_trending_words` compares the hours."""
+    words = lines.select(tumbling(F.col("arrival_ts"), width_s).start.alias("hour_start"), F.explode(text.space_tokens(F.col("line"))).alias("word"))
+    return count_partials(words.where("word <> ''"), ["hour_start", "word"], out, checkpoint, trigger)
+
+
+def read_trending_words(spark: SparkSession, out: str, k: int = 10, width_s: float = 3600) -> DataFrame:
+    """The words that grew most per hour over all lines so far; a late line corrects the
+    hours that it belongs to."""
+    return text.trending_words(read_counts(spark, out, ["hour_start", "word"]), k, width_s)
+
+
 # ---------------------------------------------------------------------------
 # Event-time windows with a watermark
 
@@ -292,21 +336,24 @@ def watermarked_counts_job(
     width_s: float = 10,
     lateness: str = "12 hours",
     trigger: dict | None = None,
+    slide_s: float | None = None,
+    keys: tuple[str, ...] = (),
 ) -> StreamingQuery:
-    """Requests per event-time window (the log's own date). The watermark bounds
+    """Requests per event-time window (the log's own date), and per value of the log
+    fields in ``keys``. With ``slide_s`` windows overlap. The watermark bounds
     the state: rows behind it are dropped. Every micro-batch writes the new count
     of each window it changed, so windows still open are reported too. A second
     stream counts all dated rows, which tells how many were dropped."""
     from logweave.operators.windows import event_time
 
-    timed = logs.log_parse(events).select(event_time(F.col("date")).alias("event_ts")).where(
+    timed = logs.log_parse(events).select(event_time(F.col("date")).alias("event_ts"), *keys).where(
         F.col("event_ts").isNotNull()
     )
     counts = (
         timed.withWatermark("event_ts", lateness)
-        .groupBy(tumbling(F.col("event_ts"), width_s).alias("w"))
+        .groupBy(sliding(F.col("event_ts"), width_s, slide_s or width_s).alias("w"), *keys)
         .agg(F.count(F.lit(1)).alias("n"))
-        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n")
+        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *keys, "n")
     )
 
     def write(batch: DataFrame, batch_id: str) -> None:
@@ -316,14 +363,14 @@ def watermarked_counts_job(
     return run_batches(counts, write, f"{checkpoint}/windows", trigger, "update")
 
 
-def read_watermarked_counts(spark: SparkSession, out: str) -> DataFrame:
-    """window_start, window_end and n of every window. A window's count only
+def read_watermarked_counts(spark: SparkSession, out: str, keys: tuple[str, ...] = ()) -> DataFrame:
+    """window_start, window_end, ``keys`` and n of every window. A window's count only
     grows, so its largest is the newest."""
-    return spark.read.parquet(f"{out}/windows").groupBy("window_start", "window_end").agg(F.max("n").alias("n"))
+    return spark.read.parquet(f"{out}/windows").groupBy("window_start", "window_end", *keys).agg(F.max("n").alias("n"))
 
 
 def read_dropped_rows(spark: SparkSession, out: str) -> DataFrame:
     """One row, rows_dropped: dated rows that no window counts, because they came
-    behind the watermark."""
+    behind the watermark. For windows that don't overlap."""
     counted = read_watermarked_counts(spark, out).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("counted"))
     return read_counts(spark, f"{out}/dated", []).join(counted).select((F.coalesce("n", F.lit(0)) - F.col("counted")).alias("rows_dropped"))
