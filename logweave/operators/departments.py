@@ -25,10 +25,19 @@ def parsed_document(body: Column) -> Column:
     return F.when(marker == _END, F.try_variant_get(array, "$[0]", "variant"))
 
 
+def accept_repeated_members(spark: SparkSession) -> None:
+    """An object that names a member twice is valid JSON, and its last value counts. The
+    parser refuses such documents unless the session allows them; the setting is read
+    when a query runs, so it stays."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def json_objects(docs: DataFrame, body: str = "body", ids: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """One row per JSON object: a top-level array gives its object elements (pos
     is the array index), a lone object gives pos 0. Null and malformed documents
-    give no rows. Columns: ``ids``, pos, obj (VARIANT)."""
+    give no rows. Of a repeated member the last value counts. Columns: ``ids``, pos,
+    obj (VARIANT)."""
+    accept_repeated_members(docs.sparkSession)
     v = parsed_document(F.col(body))
     kind = F.schema_of_variant(F.col("_v"))
     elements = (
@@ -74,6 +83,7 @@ def department_rows(docs: DataFrame, body: str = "body", ids: tuple[str, ...] =
 
 def malformed_documents(docs: DataFrame, body: str = "body") -> DataFrame:
     """One row, n_malformed: non-null documents that are not valid JSON."""
+    accept_repeated_members(docs.sparkSession)
     bad = F.col(body).isNotNull() & parsed_document(F.col(body)).isNull()
     return docs.agg(F.count_if(bad).alias("n_malformed"))
 
@@ -96,10 +106,22 @@ def sql_type_name(variant_type: Column) -> Column:
     """Turn a variant schema such as ``OBJECT<a: BIGINT, b: VOID>`` into the SQL
     form ``struct<a:bigint,b:string>``: integers are bigint, other numbers
     double, nulls and conflicting kinds string."""
-    out = variant_type
-    for pattern, repl in _TYPE_RENAMES:
-        out = F.regexp_replace(out, pattern, repl)
-    return out
+
+    def renamed(part: Column) -> Column:
+        out = part
+        for pattern, repl in _TYPE_RENAMES:
+            out = F.regexp_replace(out, pattern, repl)
+        return F.when(part.startswith("`"), part).otherwise(out)  # names in quotes stay
+
+    parts = F.regexp_extract_all(variant_type, F.lit("`[^`]*`|[^`]+"), 0)
+    return F.array_join(F.transform(parts, renamed), "")
+
+
+def with_short_integers(json: Column) -> Column:
+    """JSON text with whole numbers of 19 digits and more cut to one digit. They are too
+    long for the parser to keep apart from numbers with a decimal point."""
+    long = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|(?<![\d.])([0-9])[0-9]{18,}(?![0-9.eE])'
+    return F.when(json.rlike("[0-9]{19}"), F.regexp_replace(json, long, "$1$2")).otherwise(json)
 
 
 def json_schema_report(docs: DataFrame, body: str = "body") -> DataFrame:
@@ -108,7 +130,7 @@ def json_schema_report(docs: DataFrame, body: str = "body") -> DataFrame:
     Each object is split into its members and the member types are merged per
     field by ``schema_of_variant_agg``, a mergeable aggregate, so the report is
     built in parallel with one small row per field and task before the shuffle."""
-    objs = json_objects(docs, body)
+    objs = json_objects(docs.withColumn(body, with_short_integers(F.col(body))), body)
     members = objs.select(
         F.explode(F.try_variant_get(F.col("obj"), "$", "map<string,variant>")).alias("field", "value")
     )

@@ -116,3 +116,21 @@ def test_department_rows(spark):
     assert departments.malformed_documents(df).first().n_malformed == 1
     types = {r.field: r.type for r in departments.json_schema_report(df).collect()}
     assert types == {"Name": "string", "No_Of_Emp": "double", "No_Of_Supervisors": "string", "Extra": "struct<k:bigint>"}
+
+
+def test_repeated_members_and_long_numbers(spark):
+    """The documents are made up for the test."""
+    docs = [
+        (1, '{"Name":"A","No_Of_Emp":1,"Name":"B"}'),
+        (2, '{"n": 12345678901234567890, "s": "x: 12345678901234567890", "f": 12345678901234567890.5}'),
+        (3, '{"n": -7, "m": 12.0, "o": {"a: INT": 1, "b, c": "d"}}'),
+        (4, '{"Name": "cut'),
+    ]
+    df = spark.createDataFrame(docs, "doc_id long, body string")
+    assert [(r.doc_id, r.Name, r.No_Of_Emp) for r in departments.department_rows(df).where("Name IS NOT NULL").collect()] == [(1, "B", 1)]
+    assert departments.malformed_documents(df).first()["n_malformed"] == 1
+    types = {r.field: r.type for r in departments.json_schema_report(df).collect()}
+    assert types == {
+        "Name": "string", "No_Of_Emp": "bigint", "n": "bigint", "s": "string", "f": "double", "m": "double",
+        "o": "struct<`a: INT`:bigint,`b, c`:string>",
+    }
