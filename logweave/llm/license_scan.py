@@ -7,7 +7,8 @@ library matches the whole notice with at most ``k`` errors and gives its span.
 
 Texts are compared as words: runs of ASCII letters and digits and non-ASCII
 characters, A-Z in lower case, joined by single spaces. A notice must begin and
-end at a word.
+end at a word. Its short words must stand there unchanged: one letter would turn
+"mit" into "bit", or one license into another.
 """
 
 from __future__ import annotations
@@ -41,6 +42,7 @@ NOTICES = [
     ("proprietary", "all rights reserved"),
 ]
 BETWEEN_WORDS = bytes(b + 32 if 65 <= b <= 90 else b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
+SHORT_WORD = 4  # letters
 MATCHES = "n_words long, matches array<struct<label:string,phrase:string,word:long,errors:int>>"
 
 
@@ -52,6 +54,7 @@ class Notice:
         self.errors = max(self.size // chars_per_error, int(" " in phrase))
         cuts = [self.size * i // (self.errors + 1) for i in range(self.errors + 2)]
         self.pieces = [(phrase[a:b].encode(), a) for a, b in zip(cuts, cuts[1:])]
+        self.exact = {w for w in phrase.encode().split() if len(w) <= SHORT_WORD}
         fuzzy = b"{e<=%d}" % self.errors if self.errors else b""
         self.pattern = regex.compile(rb"(?b)(?<![^ ])(?:" + regex.escape(phrase.encode()) + rb")" + fuzzy + rb"(?![^ ])")
 
@@ -63,7 +66,7 @@ class Notice:
             while at >= 0:
                 start = at - offset
                 match = self.pattern.search(words, max(0, start - self.errors), start + self.size + self.errors + 1)
-                if match and words[match.end() : match.end() + 1] in (b"", b" "):
+                if match and words[match.end() : match.end() + 1] in (b"", b" ") and self.exact.issubset(match[0].split()):
                     errors = sum(match.fuzzy_counts)
                     found[match.start()] = min(errors, found.get(match.start(), errors))
                 at = words.find(piece, at + 1)
@@ -89,8 +92,8 @@ def find_notices(docs: DataFrame, text: Column, id_col: str = "doc_id", notices:
 
     ``notices`` are pairs of label and phrase; a phrase is written as its words in
     lower case with single spaces. One error is allowed per ``chars_per_error``
-    characters, and one in any phrase of several words. A null text is empty. Repeated rows stay, other columns are left
-    out.
+    characters, and one in any phrase of several words, but none in words of up to four
+    letters. A null text is empty. Repeated rows stay, other columns are left out.
     """
     ship_package(docs.sparkSession)
 

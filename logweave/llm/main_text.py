@@ -40,6 +40,9 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 APART = frozenset("nav footer aside form menu dialog button fieldset head".split())
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+# An id of a heading or paragraph is a place to jump to and says what stands there.
+CLASSES = re.compile(NAMES.pattern.replace("class|id|role", "class|role"), re.I)
+JUMP_TARGETS = frozenset("h1 h2 h3 h4 h5 h6 p".split())
 APART_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ad|ads|advert\w*|adsense|banner|promo\w*|sponsor\w*|nav|navbar|navigation|menu|breadcrumbs?|sidebar|widget|"
     r"footer|contentinfo|complementary|cookies?|consent|gdpr|notice|popup|modal|newsletter|subscribe|subscription|signup|login|"
@@ -103,7 +106,7 @@ def page_lines(page: str, use_names: bool = True) -> list[Line]:
         elif name not in VOID:
             if open_tags and open_tags[-1][0] in SELF_CLOSING and (open_tags[-1][0] == name or open_tags[-1][0] == "p" and name not in INLINE):
                 close(len(open_tags) - 1)
-            names = " ".join("".join(m) for m in NAMES.findall(attributes)) if attributes else ""
+            names = " ".join("".join(m) for m in (CLASSES if name in JUMP_TARGETS else NAMES).findall(attributes)) if attributes else ""
             named = bool(use_names and names and name not in ("html", "body", "main") and APART_NAMES.search(names))
             is_apart = name in APART or named or name == "header" and not article
             is_article = name in ("article", "main") and not is_apart

@@ -138,3 +138,18 @@ def test_notices_with_and_without_mistakes(spark):
     assert places(2) == places(3) == places(4) == places(6) == []
     assert places(5) == [("gpl", 0, 0)] and found[5].n_words == 3
     assert places(7) == [("mit", 1, 1)]
+
+
+def test_one_letter_does_not_name_another_license():
+    sought = [license_scan.Notice(label, phrase, 12) for label, phrase in license_scan.NOTICES]
+    labels = lambda text: {m["label"] for m in license_scan.scan(text, sought)[1]}
+    assert labels("a bit license") == labels("use it license free") == set()
+    assert labels("under the MIT licence") == {"mit"}
+    assert "cc-by-nc" not in labels("licensed under CC BY ND")
+    assert "cc-by-nc" in labels("licenced under CC BY NC")
+
+
+def test_headings_stay_whatever_their_id():
+    page = """<article><h2 id="related-work">Related work</h2><p id="search">Found there.</p>
+    <div id="related">More for you</div><p class="advert">Buy now</p></article>"""
+    assert main_text.main_text(page) == "Related work\nFound there."
