@@ -99,3 +99,10 @@ def field_from_packed(packed: Column, name: str) -> Column:
 def matches_log(line: Column) -> Column:
     """Null-safe match test: a null line never parses."""
     return F.coalesce(line.rlike(LOG_PATTERN), F.lit(False))
+
+
+def user_agent(line: Column) -> Column:
+    """The user agent of a line in combined format, where a quoted referrer and a quoted
+    agent follow the size; null if the line doesn't go on like that."""
+    combined = LOG_PATTERN + ' "[^"]*" "([^"]*)"'
+    return F.when(line.rlike(combined), F.regexp_extract(line, combined, 10))

@@ -7,9 +7,11 @@ members) are handled with built-in expressions and no per-document Python.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logweave.session import stored
+
 _INTEGRAL_KINDS = r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL\(.*\)|DOUBLE|FLOAT)$"
 
 
@@ -81,6 +83,27 @@ def department_rows(docs: DataFrame, body: str = "body", ids: tuple[str, ...] =
     )
 
 
+def current_departments(docs: DataFrame) -> DataFrame:
+    """One row per department: Name, received_ts, No_Of_Emp and No_Of_Supervisors of its
+    newest report, emp_change since the report before (null for a single one) and
+    n_reports. Rows without a name or a head count are no reports.
+
+    Each task passes on its two newest reports of a department and their number, so a
+    department with very many reports costs a few rows."""
+    reports = department_rows(docs, ids=("doc_id", "received_ts")).where("Name IS NOT NULL AND No_Of_Emp IS NOT NULL")
+    reports = stored(reports, "department-reports")
+    order = Window.partitionBy("Name").orderBy(F.desc("received_ts"), F.desc("doc_id"), F.desc("pos"))
+    newest = reports.withColumn("place", F.row_number().over(order)).where("place <= 2")
+    of = lambda column, place: F.max(F.when(F.col("place") == place, F.col(column)))
+    now = newest.groupBy("Name").agg(
+        of("received_ts", 1).alias("received_ts"),
+        of("No_Of_Emp", 1).alias("No_Of_Emp"),
+        of("No_Of_Supervisors", 1).alias("No_Of_Supervisors"),
+        (of("No_Of_Emp", 1) - of("No_Of_Emp", 2)).alias("emp_change"),
+    )
+    return now.join(reports.groupBy("Name").agg(F.count("*").alias("n_reports")), "Name")
+
+
 def malformed_documents(docs: DataFrame, body: str = "body") -> DataFrame:
     """One row, n_malformed: non-null documents that are not valid JSON."""
     accept_repeated_members(docs.sparkSession)

@@ -18,6 +18,10 @@ def json_schema_report(spark: SparkSession, folder: str) -> DataFrame:
     return departments.json_schema_report(read_table(spark, folder, "dept_docs"))
 
 
+def department_current(spark: SparkSession, folder: str) -> DataFrame:
+    return departments.current_departments(read_table(spark, folder, "dept_docs"))
+
+
 def project_columns(spark: SparkSession, folder: str) -> DataFrame:
     return departments.project_columns(rows(spark, folder), ("doc_id", "pos", "Name", "No_Of_Emp"))
 
@@ -79,3 +83,12 @@ SQL_OVER_VIEW_SQL = (
     + "\nSELECT Name, count(*) AS n_rows, CAST(sum(No_Of_Emp) AS BIGINT) AS total_emp, "
     "CAST(sum(No_Of_Supervisors) AS BIGINT) AS total_sup FROM rows GROUP BY Name"
 )
+DEPARTMENT_CURRENT_SQL = (
+    "WITH" + _DEPARTMENT_ROWS_CTE + """,
+reports AS (SELECT r.*, epoch_us(received_ts) AS us FROM rows r JOIN dept_docs USING (doc_id)
+            WHERE Name IS NOT NULL AND No_Of_Emp IS NOT NULL)
+SELECT Name, make_timestamp(us) AS received_ts, No_Of_Emp, No_Of_Supervisors,
+       No_Of_Emp - lag(No_Of_Emp) OVER w AS emp_change, count(*) OVER (PARTITION BY Name) AS n_reports
+FROM reports WINDOW w AS (PARTITION BY Name ORDER BY us, doc_id, pos)
+QUALIFY row_number() OVER (PARTITION BY Name ORDER BY us DESC, doc_id DESC, pos DESC) = 1"""
+)
