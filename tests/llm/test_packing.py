@@ -1,6 +1,5 @@
 """Packing: every token once, no padding, balanced cost. The texts are made up here."""
 
-import os
 import random
 
 import numpy as np
