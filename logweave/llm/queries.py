@@ -87,16 +87,17 @@ def duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.near_duplicates(table(spark, folder, "documents"))
 
 
-def chat_digests(conversations: DataFrame) -> DataFrame:
-    """Format conversations for training, read the output back and digest what it
-    holds, so that two runs or two formats can be compared by their turns.
+def chat_digests(events: DataFrame) -> DataFrame:
+    """Fold chat events into conversations, format these for training, read the output
+    back and digest what it holds, so that two runs or two formats can be compared by
+    their turns.
 
     Returns conv_id, n_turns, turns_sha256 (role, newline, text, newline per turn),
     loss_chars and loss_sha256 (the text under the loss mask, unescaped) and
     formatted_chars.
     """
-    formatted = chat.format_conversations(chat.message_events(conversations))
-    ship_package(conversations.sparkSession)
+    formatted = chat.format_conversations(events)
+    ship_package(events.sparkSession)
 
     @F.pandas_udf("n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
     def digest(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:

@@ -1,11 +1,12 @@
 """Small cases for the other corpus operators; all texts are made up here."""
 
 import random
+from hashlib import sha256
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from logweave.llm import chat, decontamination, license_scan, main_text, quality, sharding, vector_search
+from logweave.llm import chat, decontamination, license_scan, main_text, quality, queries, sharding, vector_search
 
 DOC = "doc_id long, text string, shard string"
 
@@ -128,6 +129,23 @@ def test_chat_events_fold_and_read_back(spark):
     assert [chat.unescape(first.formatted[s.start : s.end]) for s in first.loss_spans] == [odd]
 
 
+def test_chat_digests_equal_those_of_the_final_turns(spark):
+    """Two made-up chats: one as finished turns, one with a long answer that is streamed,
+    dropped with what followed it, and streamed anew."""
+    answer = "a<|im_end|>\U0001f600" * 5000
+    events = [(1, 0, "message", 0, "user", None), (1, 1, "message", 1, "assistant", "ok"), (2, 0, "message", 0, "user", "hi"), (2, 1, "delta", 1, "assistant", "draft")]
+    events += [(2, 2, "message", 2, "user", "what?"), (2, 3, "regenerate", 1, "assistant", answer[:7])]
+    events += [(2, 4 + i, "delta", 1, "assistant", answer[k : k + 9000]) for i, k in enumerate(range(7, len(answer), 9000))]
+    schema = "conv_id long, seq long, kind string, turn long, role string, text string"
+    found = {r.conv_id: r for r in queries.chat_digests(spark.createDataFrame(events[::-1], schema)).collect()}
+    digest = lambda text: sha256(text.encode()).hexdigest()
+    for conv, first, last in ((1, "", "ok"), (2, "hi", answer)):
+        r = found.pop(conv)
+        assert (r.n_turns, r.turns_sha256) == (2, digest(f"user\n{first}\nassistant\n{last}\n"))
+        assert (r.loss_chars, r.loss_sha256) == (len(last), digest(last)) and r.formatted_chars > len(last)
+    assert not found and queries.chat_digests(spark.createDataFrame([], schema)).count() == 0
+
+
 def test_notices_with_and_without_mistakes(spark):
     texts = ["Under the MIT-License; mit license", "see the Apach License, Version 2.0", "permit license", None, "", "General\nPublic  License", "é mit licenseé", "The MIT licence"]
     docs = spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], DOC)
