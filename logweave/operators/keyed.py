@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logweave.functions.accesslog import LOG_FIELDS
+from logweave.operators.ordering import with_neighbour
+from logweave.session import stored
 from logweave.sources.tables import STORE_SCHEMA
 
 KEY = ("ip", "date")
@@ -99,7 +101,7 @@ def latest_requests(resolved: DataFrame, n: int = 10, method: str = "GET") -> Da
 # Store folders
 
 
-def _fs_dirs(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
+def folders(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
     """(name, complete) of the sub-folders of ``path`` on any Hadoop file
     system; complete means a ``_SUCCESS`` marker is present."""
     jvm = spark.sparkContext._jvm
@@ -116,7 +118,7 @@ def _fs_dirs(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
 
 
 def _complete(spark: SparkSession, path: str, prefix: str) -> list[str]:
-    return [name[len(prefix):] for name, complete in _fs_dirs(spark, path) if complete and name.startswith(prefix)]
+    return [name[len(prefix):] for name, complete in folders(spark, path) if complete and name.startswith(prefix)]
 
 
 def seed_store(rows: DataFrame, root: str) -> None:
@@ -210,3 +212,20 @@ def with_last_write(requests: DataFrame, writes: DataFrame, slot_s: float = 600)
     return last.select(
         "asked.record_id", "asked.arrival_ts", "ip", "asked.method", "asked.request", F.timestamp_micros("seen.us").alias("last_seen"), "seen.last_request", "seen.last_respcode"
     )
+
+
+def versions(writes: DataFrame, slot_s: float = 600) -> DataFrame:
+    """Every state that a key was in: ip, date, valid_from, valid_to (null for the current
+    one) and the seven other log fields.
+
+    Of writes in the same microsecond the one with the greatest record_id and fields
+    counts. A write that changes no field opens no version. The order in which writes were
+    read doesn't matter, nor do repeated ones."""
+    fields = [c for c in STORE_COLUMNS if c not in (*KEY, "record_id", "write_time_us")]
+    key, slot = list(KEY), F.floor(F.col("write_time_us") / F.lit(int(slot_s * 1_000_000)))
+    last = writes.groupBy(*key, "write_time_us").agg(F.max(F.struct("record_id", *fields)).alias("w"))
+    last = stored(last.select(*key, slot.alias("slot"), "write_time_us", F.struct(*[f"w.{f}" for f in fields]).alias("now")), "counted-writes")
+    changed = with_neighbour(last, key, "slot", "write_time_us", F.col("now"), "before").where("NOT before <=> now")
+    changed = stored(changed.drop("before"), "versions")
+    ended = with_neighbour(changed, key, "slot", "write_time_us", F.col("write_time_us"), "until", ahead=True)
+    return ended.select(*key, F.timestamp_micros("write_time_us").alias("valid_from"), F.timestamp_micros("until").alias("valid_to"), "now.*")

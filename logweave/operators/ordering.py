@@ -1,0 +1,22 @@
+"""Neighbours in time within groups of any size."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def with_neighbour(rows: DataFrame, keys: list[str], slot: str, at: str, value: Column, name: str, ahead: bool = False) -> DataFrame:
+    """``rows`` with the ``value`` of the row before (after, if ``ahead``) among those that
+    share ``keys``, ordered by ``at``; null for the first (last) one.
+
+    ``slot`` numbers the time interval of a row. Rows are put in order within a slot, and
+    only one row per slot is ordered for a whole key, so a busy key is many small groups.
+    Keys and values must not be null, and ``at`` must differ within a key. ``rows`` are
+    read twice, so store them first if they are costly.
+    """
+    step, pick = (F.lead, F.min_by) if ahead else (F.lag, F.max_by)
+    edges = rows.groupBy(*keys, slot).agg(pick(value, at).alias("_edge"))
+    edges = edges.select(*keys, slot, step("_edge").over(Window.partitionBy(*keys).orderBy(slot)).alias("_edge"))
+    inside = rows.withColumn("_inside", step(value).over(Window.partitionBy(*keys, slot).orderBy(at)))
+    return inside.join(edges, [*keys, slot]).withColumn(name, F.coalesce("_inside", "_edge")).drop("_inside", "_edge")

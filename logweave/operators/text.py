@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from logweave.functions.text import space_tokens
 from logweave.functions.timebuckets import tumbling
+from logweave.session import stored
 
 
 def line_count(lines: DataFrame, predicate: Column | None = None) -> DataFrame:
@@ -48,3 +49,20 @@ def trending_words(counts: DataFrame, k: int = 10, width_s: float = 3600) -> Dat
     order = Window.partitionBy("hour_start").orderBy(F.desc(F.col("n") - F.col("n_before")), "word")
     ranked = both.where("n > n_before").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("hour_start", "rank", "word", "n", "n_before")
+
+
+def keywords(lines: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` words that best set each file apart: file_name, rank, word, n, n_files and
+    score = n * ln(files / n_files), to 6 decimals. Ties go to the word that comes first
+    in code-point order. Words that every file holds are left out.
+
+    Lines are read once; all else works on a row per file and word. Each task ranks its
+    own words before the shuffle."""
+    words = lines.select("file_name", F.explode(space_tokens(F.col("line"))).alias("word")).where("word <> ''")
+    counts = stored(words.groupBy("file_name", "word").agg(F.count("*").alias("n")), "file-words")
+    files = lines.agg(F.count_distinct("file_name")).first()[0]
+    rare = counts.groupBy("word").agg(F.count("*").alias("n_files")).where(F.col("n_files") < files)
+    score = F.round(F.col("n") * F.log(F.lit(files) / F.col("n_files")), 6)
+    order = Window.partitionBy("file_name").orderBy(F.desc("score"), "word")
+    ranked = counts.join(rare, "word").withColumn("score", score).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("file_name", "rank", "word", "n", "n_files", "score")

@@ -291,8 +291,7 @@ def write_sessions(events: DataFrame, out: str, checkpoint: str, gap_s: float =
     spark = events.sparkSession
     dedup_job(events, f"{out}/events", checkpoint)
     requests = logs.log_parse(read_deduplicated(spark, f"{out}/events"))
-    traffic.client_sessions(requests, gap_s).write.mode("overwrite").parquet(f"{out}/sessions")
-    return spark.read.parquet(f"{out}/sessions")
+    return sinks.publish(traffic.client_sessions(requests, gap_s), f"{out}/sessions")
 
 
 def write_traffic_report(events: DataFrame, out: str, checkpoint: str) -> DataFrame:
@@ -303,9 +302,30 @@ def write_traffic_report(events: DataFrame, out: str, checkpoint: str) -> DataFr
     spark = events.sparkSession
     dedup_job(events, f"{out}/events", checkpoint)
     kept = read_deduplicated(spark, f"{out}/events")
-    logs.log_rejects(kept).write.mode("overwrite").parquet(f"{out}/quarantine")
-    traffic.hourly_traffic(logs.log_parse(kept)).write.mode("overwrite").parquet(f"{out}/report")
-    return spark.read.parquet(f"{out}/report")
+    sinks.publish(logs.log_rejects(kept), f"{out}/quarantine")
+    return sinks.publish(traffic.hourly_traffic(logs.log_parse(kept)), f"{out}/report")
+
+
+def write_outages(events: DataFrame, out: str, checkpoint: str, least: int = 3) -> DataFrame:
+    """One incremental run of the outage report: land the new events, then replace the
+    table of outages under ``out``. A late event may lengthen, join or split outages that
+    were reported before; a run that was stopped is simply made again."""
+    spark = events.sparkSession
+    dedup_job(events, f"{out}/events", checkpoint)
+    requests = logs.log_parse(read_deduplicated(spark, f"{out}/events"))
+    return sinks.publish(traffic.endpoint_outages(requests, least), f"{out}/outages")
+
+
+def write_history(events: DataFrame, store_root: str, out: str, checkpoint: str) -> DataFrame:
+    """One incremental run of the audit: upsert the new events into the keyed store, then
+    replace the table at ``out`` with every version that its records had. The store must
+    keep all writes, so it can't be compacted."""
+    spark = events.sparkSession
+    upsert_job(events, store_root, checkpoint)
+    writes, newest, _, _ = keyed.store_writes(spark, store_root)
+    if newest:
+        raise ValueError(f"{store_root} was compacted and has lost its earlier writes")
+    return sinks.publish(keyed.versions(writes), out)
 
 
 def last_seen_job(events: DataFrame, store: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:

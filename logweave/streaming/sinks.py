@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.functions.timebuckets import tumbling
+from logweave.operators.keyed import folders
 
 
 def with_bucket(df: DataFrame, width_s: float = 10, ts: str = "arrival_ts") -> DataFrame:
@@ -155,3 +156,18 @@ class ParquetPartitionWriter:
             writer.close()
             filesystem.move(tmp, f"{target_dir}/part-{partition_id:05d}.parquet")
         return rows
+
+
+def publish(table: DataFrame, path: str) -> DataFrame:
+    """Replace the table at ``path`` as one visible change: write a new version beside the
+    older ones, which stay for those who still read them. Returns the new version."""
+    spark = table.sparkSession
+    newest = max((int(name.removeprefix("version=")) for name, _ in folders(spark, path)), default=0)
+    table.write.parquet(f"{path}/version={newest + 1}")
+    return read_published(spark, path)
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version of a published table that was written to its end."""
+    newest = max(int(name.removeprefix("version=")) for name, complete in folders(spark, path) if complete)
+    return spark.read.parquet(f"{path}/version={newest}")

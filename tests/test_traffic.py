@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from logweave.operators import graph, keyed, ranking, traffic
-from logweave.streaming import jobs
+from logweave.streaming import jobs, sinks
 from logweave.streaming.collector import collector_stream
 
 START = dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)
@@ -47,7 +47,7 @@ def test_first_hour_of_a_client_is_corrected(spark, tmp_path):
         report = jobs.write_traffic_report(spark.readStream.schema(EVENTS).parquet(landing), out, str(tmp_path / "checkpoint"))
         reports.append([(r.hour_start.hour, r.n_requests, r.n_new_clients, int(r.bytes_served)) for r in report.orderBy("hour_start").collect()])
     assert [[r[1:] for r in report] for report in reports] == [[(1, 1, 5)], [(1, 1, 5), (0, 0, 0), (1, 0, 5)], [(1, 1, 5), (0, 0, 0), (1, 0, 5)]]
-    assert spark.read.parquet(f"{out}/quarantine").count() == 1
+    assert sinks.read_published(spark, f"{out}/quarantine").count() == 1
 
 
 def test_last_write_is_strictly_before_the_request(spark):
