@@ -93,13 +93,24 @@ def edges(parsed: DataFrame, length_s: float = LENGTH_S, slide_s: float = SLIDE_
 
 
 def stored_graph(parsed: DataFrame, length_s: float = LENGTH_S, slide_s: float = SLIDE_S) -> tuple[DataFrame, DataFrame]:
-    """(vertices, edges) of every window, both kept as tables in the shared work
-    folder. The records are stored first, so that the log is parsed only once."""
-    records = stored(parsed.select("arrival_ts", "row_uid", "ip", *[f for f, _, _, _ in LEAVES]), "graph-records")
-    return (
-        stored(vertices(records, length_s, slide_s), "graph-vertices"),
-        stored(edges(records, length_s, slide_s), "graph-edges"),
+    """(vertices, edges) of every window, read from one table in the shared work folder.
+
+    Every leaf has exactly one edge, so the table has a row per leaf with its name, its hub
+    and the label of the edge. The log is parsed and written once; hubs are the distinct
+    sources of the edges."""
+    leaf = F.explode(
+        F.array(
+            *[
+                F.struct(_leaf_id(tag).alias("dst"), F.lit(label).alias("label"), F.concat(F.lit(prefix), F.col(field)).alias("attr"))
+                for field, prefix, label, tag in LEAVES
+            ]
+        )
     )
+    win = windowed_records(parsed, length_s, slide_s)
+    leaves = stored(win.select("window_start", "window_end", _hub_id(F.col("ip")).alias("src"), leaf.alias("_l")).select("window_start", "window_end", "src", "_l.*"), "graph-leaves")
+    hub_rows = leaves.where(F.col("label") == LEAVES[0][2]).select("window_start", "window_end", F.col("src").alias("vertex_id")).distinct()
+    hub_rows = hub_rows.withColumn("attr", F.concat(F.lit(HUB_PREFIX), F.expr("substring(vertex_id, 4)")))
+    return hub_rows.union(leaves.select("window_start", "window_end", "dst", "attr")), leaves.drop("attr")
 
 
 def triplets(parsed: DataFrame, length_s: float = LENGTH_S, slide_s: float = SLIDE_S) -> DataFrame:

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.functions.timebuckets import sliding
 from logweave.operators.batches import top_n_per_group
+from logweave.session import stored
 
 LENGTH_S = 40
 SLIDE_S = 20
@@ -178,18 +179,13 @@ def top_clients_per_window(parsed: DataFrame, n: int = 10, length_s: float = LEN
     """The n busiest client addresses per window with their share of the
     window's requests: window_start, window_end, rank, ip, n, share.
 
-    Requests are counted per window and address first (a hot client is
-    combined map-side). The window total and the rank are two window functions
-    over the same partitioning, so one shuffle serves both and no join is
-    needed; a window partition holds one row per distinct client."""
-    per_ip = window_key_agg(parsed, "ip", {"n": F.count(F.lit(1))}, length_s, slide_s)
-    by_window = Window.partitionBy("window_start")
-    ranked = per_ip.select(
-        "*",
-        F.sum("n").over(by_window).alias("_total"),
-        F.row_number().over(by_window.orderBy(F.col("n").desc(), F.col("ip").asc())).alias("rank"),
-    ).where(F.col("rank") <= n)
-    return ranked.select(
+    Requests are counted per window and address once, and the counts are stored. Each
+    task ranks its own counts, so only its best ``n`` of a window are shuffled; the
+    window's total is a sum beside that."""
+    per_ip = stored(window_key_agg(parsed, "ip", {"n": F.count(F.lit(1))}, length_s, slide_s), "window-clients")
+    totals = per_ip.groupBy("window_start").agg(F.sum("n").alias("_total"))
+    ranked = top_n_per_group(per_ip, ["window_start"], [F.col("n").desc(), F.col("ip").asc()], n)
+    return ranked.join(totals, "window_start").select(
         "window_start", "window_end", "rank", "ip", "n", (F.col("n") / F.col("_total")).alias("share")
     )
 

@@ -134,3 +134,13 @@ def test_repeated_members_and_long_numbers(spark):
         "Name": "string", "No_Of_Emp": "bigint", "n": "bigint", "s": "string", "f": "double", "m": "double",
         "o": "struct<`a: INT`:bigint,`b, c`:string>",
     }
+
+
+def test_keywords_set_files_apart(spark):
+    """Three made-up files; one has no words and still counts as a file."""
+    lines = [("a", "the cat the cat  dog"), ("a", "the"), ("b", "the dog"), ("b", "Cat"), ("c", "")]
+    found = text.keywords(spark.createDataFrame(lines, "file_name string, line string"), k=2).orderBy("file_name", "rank").collect()
+    assert [(r.file_name, r.rank, r.word, r.n, r.n_files, r.score) for r in found] == [
+        ("a", 1, "cat", 2, 1, 2.197225), ("a", 2, "the", 3, 2, 1.216395), ("b", 1, "Cat", 1, 1, 1.098612), ("b", 2, "dog", 1, 2, 0.405465)
+    ]
+    assert text.keywords(spark.createDataFrame(lines[:2], "file_name string, line string")).count() == 0
