@@ -97,7 +97,7 @@ def read_quarantine(spark: SparkSession, parsed_out: str, rejected_out: str) ->
     """Parsed and rejected rows together (the job's two tables)."""
     parts = []
     for path in (parsed_out, rejected_out):
-        if keyed._fs_dirs(spark, path):
+        if keyed.folders(spark, path):
             parts.append(spark.read.parquet(path).drop("batch_id"))
     out = parts[0]
     for p in parts[1:]:
