@@ -27,7 +27,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     """Keep one document of each class of near duplicates, the one with the smallest
     id. Null texts count as empty ones, which are copies of each other. Rows that repeat
     an id stay together; documents without an id can't be told apart and all stay."""
-    classes = near_duplicates.near_duplicates(docs)
+    classes = near_duplicates.near_duplicates(docs, count_links=False)
     copies = classes.where("doc_id <> class_id").select(F.col("doc_id").alias("__copy")).distinct()
     return docs.join(copies, F.col("doc_id") == F.col("__copy"), "left_anti")
 

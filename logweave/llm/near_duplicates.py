@@ -17,12 +17,17 @@ group. Equal texts are first reduced to one, and then:
    two texts share at most the smaller count of each part. That bound is exact and
    refutes most pairs by counting alone. After that, every pair that ever met is
    either verified, refuted or inside one class.
+3. The links of a text are counted within its class, over all pairs. A class is dealt
+   into blocks, and every two blocks meet in one task, which returns a number per text.
+   Texts of a large class are sent as the n-grams in which they differ from one common
+   text: near copies differ in few, and what two texts share follows from them exactly.
 
-The result names the class of every document and, for one document of each text, the
-verified pairs that hold the class together. Other pairs of a class are not written
-out: a group of thousands of near copies has millions.
+The result names the class of every document, the number of texts that its text is
+linked with and, for one document of each text, the verified pairs that hold the class
+together. The other pairs are counted but not written out: a group of thousands of near
+copies has millions.
 
-Both steps are joins on narrow rows (hashes and ids). Only texts that may
+The first two steps are joins on narrow rows (hashes and ids). Only texts that may
 have a partner to be compared with are read again.
 """
 
@@ -32,6 +37,7 @@ import operator
 from collections.abc import Iterator
 from hashlib import md5
 from functools import reduce
+from itertools import groupby
 from math import ceil, log
 
 import numpy as np
@@ -44,6 +50,8 @@ from logweave.session import ship_package, small_batches, stored
 
 PARTS = 32  # parts in which the n-grams of a text are counted
 BATCH_BYTES = 8 << 20  # text sent to a Python worker at once
+BLOCK = 4096  # most texts in a block of a class
+COLUMNS = 1024  # n-grams by which texts are compared at once, which bounds the memory
 
 
 def band_plan(threshold: float = 0.8, recall: float = 0.999, hashes: int = 160) -> tuple[int, int]:
@@ -186,6 +194,92 @@ def connected_classes(links: DataFrame) -> DataFrame:
     return members.join(least, "at").select("id", "class_id")
 
 
+def similar_texts(apart: list[np.ndarray], sizes: np.ndarray, block: np.ndarray, threshold: float) -> np.ndarray:
+    """How many of the other texts each text is similar to. ``apart`` has the n-grams in
+    which a text differs from one text common to all, ``sizes`` the number of its own.
+    With two blocks, only texts of different blocks are compared."""
+    left = block == block.min()
+    right = ~left if not left.all() else left
+    lengths = np.array([len(grams) for grams in apart])
+    row = np.repeat(np.arange(len(apart)), lengths)
+    _, column, held = np.unique(np.concatenate(apart), return_inverse=True, return_counts=True)
+    # N-grams of one text only can't be in two.
+    column = np.where(held > 1, np.cumsum(held > 1) - 1, -1)[column]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    both = np.zeros((left.sum(), right.sum()), np.float32)
+    for at in range(0, int((held > 1).sum()), COLUMNS):
+        low, high = np.searchsorted(column, [at, at + COLUMNS])
+        has = np.zeros((len(apart), column[high - 1] - at + 1), np.float32)
+        has[row[low:high], column[low:high] - at] = 1
+        both += has[left] @ has[right].T
+    counts = np.zeros(len(apart), np.int64)
+    places = np.flatnonzero(right)
+    for k, text in enumerate(np.flatnonzero(left)):
+        total = sizes[text] + sizes[right]
+        shared = (total - lengths[text] - lengths[right]) // 2 + both[k].astype(np.int64)
+        similar = shared / np.maximum(1, total - shared) >= threshold
+        if left is right:
+            similar[k] = False
+        else:
+            counts[places[similar]] += 1
+        counts[text] = similar.sum()
+    return counts
+
+
+def link_counts(texts: DataFrame, docs: DataFrame, id_col: str, text_col: str, n: int, threshold: float) -> DataFrame:
+    """(words_key, n_links) for those of ``texts`` (words_key, id, size, class_id) whose
+    class has other texts: the number of texts in it that are similar enough."""
+    count = F.count("*")
+    # Up to 8 blocks to spread a class over tasks, more only where blocks get too large for one.
+    blocks = F.greatest(F.least(F.ceil(count / 128), F.lit(8)), F.ceil(count / BLOCK), F.ceil(F.sum("size") / 4_000_000))
+    # Stored, so that their sizes are known and decide whether they are broadcast.
+    classes = stored(texts.groupBy("class_id").agg(count.alias("n"), blocks.cast("int").alias("blocks")).where("n > 1").drop("n"), "class-blocks")
+    members = texts.join(classes, "class_id").withColumn("block", F.pmod(F.xxhash64("words_key"), "blocks").cast("int"))
+    members = stored(members.select("id", "words_key", "size", "class_id", "blocks", "block"), "class-members")
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    large = classes.where("blocks > 1").select(F.col("class_id").alias("id"))
+    common = stored(rows.join(large, "id").groupBy(F.col("id").alias("class_id")).agg(F.min("text").alias("common")), "common-texts")
+
+    @F.pandas_udf("array<bigint>")
+    def differing(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        known, last = np.empty(0, np.uint64), None
+        for batch in batches:
+            out = []
+            for text, other, key in zip(*batch):
+                if other != last:
+                    known, last = np.unique(ngram_hashes(word_hashes(other)[0], n)), other
+                words = word_hashes(text)[0]
+                grams = np.setxor1d(np.unique(ngram_hashes(words, n)), known, assume_unique=True)
+                # An id may stand for several texts.
+                out.append(grams.view(np.int64) if md5(words.tobytes()).digest() == key else None)
+            yield pd.Series(out, dtype=object)
+
+    held = rows.join(members, "id").join(common, "class_id", "left")
+    held = held.withColumn("apart", differing("text", F.coalesce("common", F.lit("")), "words_key")).where("apart IS NOT NULL")
+    held = held.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    held = held.select("class_id", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "words_key", "size", "apart")
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = (row for batch in batches for row in batch.itertuples(index=False, name=None))
+        keys, counts = [], []
+        for (_, i, j), group in groupby(rows, lambda row: row[:3]):
+            found = {key: (block, size, apart) for *_, block, key, size, apart in group}
+            block, sizes, apart = zip(*found.values())
+            if len(found) < 2 or i != j and len(set(block)) < 2:
+                continue
+            keys += found
+            counts += similar_texts(apart, np.array(sizes, np.int64), np.array(block), threshold).tolist()
+            if len(keys) >= 10_000:
+                yield pd.DataFrame({"words_key": keys, "n_links": counts})
+                keys, counts = [], []
+        yield pd.DataFrame({"words_key": keys, "n_links": counts})
+
+    pair = "class_id", "i", "j"
+    counted = held.repartition(*pair).sortWithinPartitions(*pair).mapInPandas(compare, "words_key binary, n_links long")
+    return counted.groupBy("words_key").agg(F.sum("n_links").alias("n_links"))
+
+
 def near_duplicates(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -193,11 +287,15 @@ def near_duplicates(
     n: int = 5,
     threshold: float = 0.8,
     recall: float = 0.999,
+    count_links: bool = True,
 ) -> DataFrame:
-    """(doc_id, class_id, text_id, links) per document.
+    """(doc_id, class_id, text_id, n_links, links) per document.
 
     ``text_id`` is the smallest id among documents with the same words in the
     same order, ``class_id`` the smallest id of all documents that links connect.
+    ``n_links`` is the number of other texts in the class that this text is similar to;
+    documents with the same words count as one text. Without ``count_links``, which takes
+    a comparison of all pairs in a class, it is null.
     ``links`` (text_id, similarity) are the verified pairs of this text with texts of a
     smaller id, and stand at the document that gives the text its id; they are empty
     elsewhere. The links of a class connect all its texts.
@@ -266,17 +364,23 @@ def near_duplicates(
     pairs = links.union(more).groupBy("a", "b").agg(F.max("similarity").alias("similarity"))
     pairs = pairs.groupBy(F.col("a").alias("linked")).agg(F.sort_array(F.collect_list(F.struct(F.col("b").alias("text_id"), "similarity"))).alias("links"))
     named = (
-        texts.select("words_key", F.col("doc_id").alias("id"))
+        texts.select("words_key", F.col("doc_id").alias("id"), "size")
         .join(classes, "id", "left")
         .withColumn("class_id", F.coalesce("class_id", "id"))
         .join(joined, F.col("class_id") == F.col("part"), "left")
         .join(pairs, F.col("id") == F.col("linked"), "left")
-        .select("words_key", F.col("id").alias("text_id"), F.coalesce("whole", "class_id").alias("class_id"), "links")
+        .select("words_key", "id", "size", F.coalesce("whole", "class_id").alias("class_id"), "links")
     )
     named = stored(named, "named")
+    n_links = F.lit(None).cast("bigint")
+    if count_links:
+        with small_batches(spark, BATCH_BYTES):
+            counts = stored(link_counts(named.drop("links"), docs, id_col, text_col, n, threshold), "link-counts")
+        named, n_links = named.join(counts, "words_key", "left"), F.coalesce("n_links", F.lit(0))
+    named = named.select("words_key", F.col("id").alias("text_id"), "class_id", n_links.alias("n_links"), "links")
     links = F.when(F.col("doc_id") == F.col("text_id"), F.col("links"))
     return (
         signed.select("doc_id", "words_key")
         .join(named, "words_key")
-        .select("doc_id", "class_id", "text_id", F.coalesce(links, F.array().cast("array<struct<text_id:bigint,similarity:double>>")).alias("links"))
+        .select("doc_id", "class_id", "text_id", "n_links", F.coalesce(links, F.array().cast("array<struct<text_id:bigint,similarity:double>>")).alias("links"))
     )

@@ -30,8 +30,18 @@ def brute_classes(texts):
     return {i: top(i) for i in texts}
 
 
+def brute_counts(texts):
+    """How many texts with other words each text is similar to."""
+    words = {i: tuple((t or "").lower().split()) for i, t in texts.items()}
+    sets = {w: grams(" ".join(w)) for w in words.values()}
+    alike = lambda a, b: len(a & b) >= 0.8 * len(a | b)
+    return {i: sum(alike(sets[w], other) for v, other in sets.items() if v != w) for i, w in words.items()}
+
+
 def check_links(rows, texts):
-    """The links are similar pairs, as similar as they say, and connect whole classes."""
+    """The links are similar pairs, as similar as they say, and connect whole classes. None
+    is missing from their number."""
+    assert {r.doc_id: r.n_links for r in rows} == brute_counts(texts)
     head = {r.text_id: r.text_id for r in rows}
 
     def top(i):
