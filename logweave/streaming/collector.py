@@ -3,7 +3,8 @@
 An agent numbers its events from 0 and hands them over on request. The source keeps
 the next number of each agent as its offset, so the checkpoint of a query says what
 was read, and a restart asks for exactly the rest. Requests are small and made by the
-tasks; nothing passes through the driver but the numbers.
+tasks, many of them by each task, so that starting tasks costs little. Nothing passes
+through the driver but the numbers.
 
 How an agent is asked is up to a client, a class named by the option ``client`` as
 ``module:Class``. It is made from the source's options and has
@@ -67,8 +68,8 @@ class SpoolClient:
         return pa.concat_tables(parts)
 
 
-class Request(InputPartition):
-    """A run of one agent's events."""
+class Run(InputPartition):
+    """A run of one agent's events, which one task asks for in small requests."""
 
     def __init__(self, agent: str, first: int, count: int):
         self.agent, self.first, self.count = agent, first, count
@@ -79,6 +80,7 @@ class CollectorReader(DataSourceStreamReader):
         module, name = options.get("client", f"{__name__}:SpoolClient").split(":")
         self.client = getattr(import_module(module), name)(options)
         self.most = int(options.get("request_events", "1000"))
+        self.run = self.most * int(options.get("task_requests", "50"))
 
     def initialOffset(self) -> dict:
         return {}
@@ -86,20 +88,23 @@ class CollectorReader(DataSourceStreamReader):
     def latestOffset(self) -> dict:
         return self.client.counts()
 
-    def partitions(self, start: dict, end: dict) -> list[Request]:
-        runs = ((agent, first, min(self.most, last - first)) for agent, last in sorted(end.items()) for first in range(start.get(agent, 0), last, self.most))
-        return [Request(*run) for run in runs]
+    def partitions(self, start: dict, end: dict) -> list[Run]:
+        runs = ((agent, first, min(self.run, last - first)) for agent, last in sorted(end.items()) for first in range(start.get(agent, 0), last, self.run))
+        return [Run(*run) for run in runs]
 
-    def read(self, partition: Request) -> Iterator[pa.RecordBatch]:
-        rows = self.client.fetch(partition.agent, partition.first, partition.count)
-        if len(rows) != partition.count:
-            raise RuntimeError(f"{partition.agent} gave {len(rows)} of {partition.count} events from {partition.first}")
-        yield from rows.select(COLUMNS.names).cast(COLUMNS).to_batches()
+    def read(self, partition: Run) -> Iterator[pa.RecordBatch]:
+        last = partition.first + partition.count
+        for first in range(partition.first, last, self.most):
+            count = min(self.most, last - first)
+            rows = self.client.fetch(partition.agent, first, count)
+            if len(rows) != count:
+                raise RuntimeError(f"{partition.agent} gave {len(rows)} of {count} events from {first}")
+            yield from rows.select(COLUMNS.names).cast(COLUMNS).to_batches()
 
 
 class CollectorEvents(DataSource):
-    """Options: ``client`` and its own ones, and ``request_events``, the most events that
-    an agent is asked for at once."""
+    """Options: ``client`` and its own ones, ``request_events``, the most events that an
+    agent is asked for at once, and ``task_requests``, the most requests of one task."""
 
     @classmethod
     def name(cls) -> str:

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 
 from logweave.operators import graph, keyed, ranking, traffic
 from logweave.streaming import jobs, sinks
-from logweave.streaming.collector import collector_stream
+from logweave.streaming.collector import CollectorReader, collector_stream
 
 START = dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)
 EVENTS = "record_id long, arrival_ts timestamp, source string, body binary"
@@ -116,6 +116,22 @@ def test_collector_asks_for_each_event_once(spark, tmp_path):
     assert rows.where("body IS NULL").count() == 24 + 12
 
 
+def test_collector_task_makes_many_small_requests(tmp_path):
+    reader = CollectorReader({"path": str(tmp_path)})
+    asked = []
+
+    def fetch(agent, first, count):
+        asked.append((first, count))
+        return pa.table({"record_id": range(first, first + count), "arrival_ts": [START] * count, "source": [agent] * count, "body": [b""] * count})
+
+    reader.client.fetch = fetch
+    runs = reader.partitions({"a": 500}, {"a": 120_250})
+    assert len(runs) == 3
+    ids = [n for run in runs for batch in reader.read(run) for n in batch["record_id"].to_pylist()]
+    assert ids == list(range(500, 120_250))
+    assert len(asked) == 120 and max(count for _, count in asked) == 1000
+
+
 def test_event_time_windows_count_late_rows_after_a_restart(spark, tmp_path):
     """The second run brings a request dated eleven hours before those of the first."""
     line = lambda hour, method: f'10.0.0.1 - - [01/Jun/2025:{hour:02d}:00:05 +0000] "{method} / HTTP/1.1" 200 5'.encode()
