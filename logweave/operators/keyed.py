@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logweave.functions.accesslog import LOG_FIELDS
-from logweave.operators.ordering import with_neighbour
-from logweave.session import stored
 from logweave.sources.tables import STORE_SCHEMA
 
 KEY = ("ip", "date")
@@ -214,18 +212,20 @@ def with_last_write(requests: DataFrame, writes: DataFrame, slot_s: float = 600)
     )
 
 
-def versions(writes: DataFrame, slot_s: float = 600) -> DataFrame:
+def versions(writes: DataFrame) -> DataFrame:
     """Every state that a key was in: ip, date, valid_from, valid_to (null for the current
     one) and the seven other log fields.
 
     Of writes in the same microsecond the one with the greatest record_id and fields
     counts. A write that changes no field opens no version. The order in which writes were
-    read doesn't matter, nor do repeated ones."""
+    read doesn't matter, nor do repeated ones.
+
+    A key has only the requests that one client made in one second of the log, so all its
+    writes are put in order in one task. They are shuffled and sorted once."""
     fields = [c for c in STORE_COLUMNS if c not in (*KEY, "record_id", "write_time_us")]
-    key, slot = list(KEY), F.floor(F.col("write_time_us") / F.lit(int(slot_s * 1_000_000)))
-    last = writes.groupBy(*key, "write_time_us").agg(F.max(F.struct("record_id", *fields)).alias("w"))
-    last = stored(last.select(*key, slot.alias("slot"), "write_time_us", F.struct(*[f"w.{f}" for f in fields]).alias("now")), "counted-writes")
-    changed = with_neighbour(last, key, "slot", "write_time_us", F.col("now"), "before").where("NOT before <=> now")
-    changed = stored(changed.drop("before"), "versions")
-    ended = with_neighbour(changed, key, "slot", "write_time_us", F.col("write_time_us"), "until", ahead=True)
-    return ended.select(*key, F.timestamp_micros("write_time_us").alias("valid_from"), F.timestamp_micros("until").alias("valid_to"), "now.*")
+    order = Window.partitionBy(*KEY).orderBy("write_time_us")
+    last = writes.repartition(*KEY).groupBy(*KEY, "write_time_us").agg(F.max(F.struct("record_id", *fields)).alias("w"))
+    now = F.struct(*[f"w.{f}" for f in fields]).alias("now")
+    changed = last.select(*KEY, "write_time_us", now).withColumn("before", F.lag("now").over(order)).where("NOT before <=> now")
+    ended = changed.withColumn("until", F.lead("write_time_us").over(order))
+    return ended.select(*KEY, F.timestamp_micros("write_time_us").alias("valid_from"), F.timestamp_micros("until").alias("valid_to"), "now.*")

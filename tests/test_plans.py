@@ -2,8 +2,10 @@
 distributed top-k, and pushed-down column pruning."""
 
 from compare import data_dir
+from logweave.operators import keyed, logs
 from logweave.plans import log_queries as lq
 from logweave.plans import store_queries as sq
+from logweave.streaming import jobs, sinks
 
 
 def _plan(df):
@@ -28,3 +30,10 @@ def test_latest_requests_is_a_distributed_top_k(spark):
     df.collect()
     plan = _plan(df)
     assert "TakeOrderedAndProject" in plan
+
+
+def test_versions_shuffle_the_writes_once(spark):
+    """The write is made up."""
+    write = ("10.0.0.1", "01/Jun/2025:00:00:00 +0000", 1, 1, "-", "-", "GET", "/", "HTTP/1.1", "200", "5")
+    schema = ", ".join(f"{c} {'long' if c in ('record_id', 'write_time_us') else 'string'}" for c in keyed.STORE_COLUMNS)
+    assert _plan(keyed.versions(spark.createDataFrame([write], schema))).count("Exchange hashpartitioning") == 1
