@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from logweave.functions.timebuckets import sliding, tumbling
 from logweave.operators import keyed, logs, text, traffic
 from logweave.operators.batches import rank_methods
+from logweave.session import stored
 from logweave.streaming import sinks
 
 
@@ -277,8 +278,17 @@ def dedup_job(events: DataFrame, out: str, checkpoint: str, trigger: dict | None
 
 
 def read_deduplicated(spark: SparkSession, out: str) -> DataFrame:
-    """One row per event id, its earliest delivery. Replayed input adds no row."""
-    return logs.redelivery_dedup(spark.read.parquet(out), "n_deliveries")
+    """One row per event id, its earliest delivery. Replayed input adds no row.
+
+    Each batch holds an event once, so only events in several batches are compared; the
+    others are read as they are, and of them only the ids are shuffled."""
+    landed = spark.read.parquet(out)
+    # Stored, so that its size is known and decides whether it is broadcast.
+    several = stored(landed.groupBy("record_id").agg(F.count("*").alias("n")).where("n > 1").select(F.col("record_id").alias("id")), "redelivered")
+    again = landed["record_id"].eqNullSafe(several["id"])
+    columns = ["record_id", "arrival_ts", "source", "body", "n_deliveries"]
+    resolved = logs.redelivery_dedup(landed.join(several, again, "left_semi"), "n_deliveries")
+    return landed.join(several, again, "left_anti").select(columns).unionByName(resolved)
 
 
 def write_sessions(events: DataFrame, out: str, checkpoint: str, gap_s: float = 1800) -> DataFrame:

@@ -37,3 +37,13 @@ def test_versions_shuffle_the_writes_once(spark):
     write = ("10.0.0.1", "01/Jun/2025:00:00:00 +0000", 1, 1, "-", "-", "GET", "/", "HTTP/1.1", "200", "5")
     schema = ", ".join(f"{c} {'long' if c in ('record_id', 'write_time_us') else 'string'}" for c in keyed.STORE_COLUMNS)
     assert _plan(keyed.versions(spark.createDataFrame([write], schema))).count("Exchange hashpartitioning") == 1
+
+
+def test_events_of_one_batch_are_not_shuffled_again(spark, tmp_path):
+    """The events are made up."""
+    events = spark.range(20).selectExpr("id AS record_id", "timestamp_seconds(id) AS arrival_ts", "'a' AS source", "binary('x') AS body")
+    sinks.write_batch(logs.redelivery_dedup(events), str(tmp_path), "a-0")
+    sinks.write_batch(logs.redelivery_dedup(events.where("id < 5")), str(tmp_path), "a-1")
+    kept = jobs.read_deduplicated(spark, str(tmp_path))
+    assert sorted((r.record_id, r.n_deliveries) for r in kept.collect()) == [(n, 1 + (n < 5)) for n in range(20)]
+    assert "LeftAnti" in _plan(kept)
