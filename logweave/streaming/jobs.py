@@ -178,23 +178,29 @@ def read_ranked_methods(spark: SparkSession, out: str, fn: Callable[[DataFrame],
 # File sinks of log pairs
 
 
-def pairs_with_bucket(events: DataFrame, width_s: float = 10) -> DataFrame:
-    return sinks.with_bucket(logs.log_to_pairs(logs.log_parse(events)), width_s)
+def requests_with_bucket(events: DataFrame, width_s: float = 10) -> DataFrame:
+    return sinks.with_bucket(logs.log_parse(events), width_s)
+
+
+def dealt_pairs(requests: DataFrame) -> DataFrame:
+    """The log pairs of a micro-batch, dealt by time bucket. Requests are dealt before they
+    become nine pairs each."""
+    return logs.log_to_pairs(sinks.dealt(requests, ("bucket",)), ("record_id", "arrival_ts", "bucket"))
 
 
 def text_sink_job(events: DataFrame, path: str, checkpoint: str, width_s: float = 10, trigger: dict | None = None) -> StreamingQuery:
-    pairs = pairs_with_bucket(events, width_s)
-    return run_batches(pairs, lambda b, i: sinks.write_text_batches(b, path, i), checkpoint, trigger)
+    requests = requests_with_bucket(events, width_s)
+    return run_batches(requests, lambda b, i: sinks.write_text_batches(dealt_pairs(b), path, i, deal=False), checkpoint, trigger)
 
 
 def kv_text_sink_job(events: DataFrame, uri: str, checkpoint: str, width_s: float = 10, trigger: dict | None = None) -> StreamingQuery:
-    pairs = pairs_with_bucket(events, width_s)
-    return run_batches(pairs, lambda b, i: sinks.write_kv_text(b, uri, i), checkpoint, trigger)
+    requests = requests_with_bucket(events, width_s)
+    return run_batches(requests, lambda b, i: sinks.write_kv_text(dealt_pairs(b), uri, i, deal=False), checkpoint, trigger)
 
 
 def binary_sink_job(events: DataFrame, path: str, checkpoint: str, width_s: float = 10, trigger: dict | None = None) -> StreamingQuery:
-    pairs = pairs_with_bucket(events, width_s)
-    return run_batches(pairs, lambda b, i: sinks.write_binary_batches(b, path, i), checkpoint, trigger)
+    requests = requests_with_bucket(events, width_s)
+    return run_batches(requests, lambda b, i: sinks.write_binary_batches(dealt_pairs(b), path, i, deal=False), checkpoint, trigger)
 
 
 def partitionwise_sink_job(events: DataFrame, writer: sinks.PartitionWriter, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -212,20 +218,21 @@ def persist_files_job(
     width_s: float = 10,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Parse each micro-batch into pairs once, keep them cached for the batch,
-    and write them to the text, key/value text, binary and user-code sinks."""
+    """Parse each micro-batch and deal it by time bucket once, keep it cached for the
+    batch, and write its pairs to the text, key/value text, binary and user-code sinks."""
 
     def write(batch: DataFrame, batch_id: str) -> None:
-        pairs = batch.persist()
+        requests = sinks.dealt(batch, ("bucket",)).persist()
+        pairs = logs.log_to_pairs(requests, ("record_id", "arrival_ts", "bucket"))
         try:
-            sinks.write_text_batches(pairs, text_path, batch_id)
-            sinks.write_kv_text(pairs, kv_uri, batch_id)
-            sinks.write_binary_batches(pairs, binary_path, batch_id)
+            sinks.write_text_batches(pairs, text_path, batch_id, deal=False)
+            sinks.write_kv_text(pairs, kv_uri, batch_id, deal=False)
+            sinks.write_binary_batches(pairs, binary_path, batch_id, deal=False)
             sinks.run_per_partition(pairs.drop("bucket"), batch_id, writer)
         finally:
-            pairs.unpersist()
+            requests.unpersist()
 
-    return run_batches(pairs_with_bucket(events, width_s), write, checkpoint, trigger)
+    return run_batches(requests_with_bucket(events, width_s), write, checkpoint, trigger)
 
 
 # ---------------------------------------------------------------------------

@@ -30,6 +30,15 @@ def with_bucket(df: DataFrame, width_s: float = 10, ts: str = "arrival_ts") -> D
     return df.withColumn("bucket", F.unix_millis(start))
 
 
+def dealt(df: DataFrame, folders_by: tuple[str, ...], writers_per_folder: int = 1) -> DataFrame:
+    """``df`` dealt by folder over as many tasks as the cluster has cores, so that each
+    folder gets one file. Where single folders are large, ``writers_per_folder`` splits
+    each over that many tasks."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    salt = [F.pmod(F.xxhash64(*df.columns), F.lit(writers_per_folder))] if writers_per_folder > 1 else []
+    return df.repartition(cores, *folders_by, *salt)
+
+
 def write_batch(
     df: DataFrame,
     path: str,
@@ -38,17 +47,15 @@ def write_batch(
     partition_by: tuple[str, ...] = (),
     options: dict | None = None,
     writers_per_folder: int = 1,
+    deal: bool = True,
 ) -> None:
     """Write one micro-batch to ``<path>/batch_id=<batch_id>``, split into
     ``partition_by`` folders, replacing any earlier attempt of the same batch.
 
-    With partition folders, the rows are dealt by folder over as many tasks as the
-    cluster has cores, so each folder gets one file. Where single folders are
-    large, ``writers_per_folder`` splits each over that many tasks."""
-    if partition_by:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        salt = [F.pmod(F.xxhash64(*df.columns), F.lit(writers_per_folder))] if writers_per_folder > 1 else []
-        df = df.repartition(cores, *partition_by, *salt)
+    With partition folders, the rows are :func:`dealt` first, unless ``deal`` says that
+    they already are."""
+    if partition_by and deal:
+        df = dealt(df, partition_by, writers_per_folder)
     w = df.write.mode("overwrite").format(fmt)
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -70,21 +77,21 @@ def pair_tab_lines(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.concat(F.col("key"), F.lit("\t"), F.col("value")).alias("value"), "bucket")
 
 
-def write_text_batches(pairs: DataFrame, path: str, batch_id: int | str) -> None:
+def write_text_batches(pairs: DataFrame, path: str, batch_id: int | str, deal: bool = True) -> None:
     """(key,value) text lines, one folder per time bucket."""
-    write_batch(pair_text_lines(pairs), path, batch_id, "text", ("bucket",))
+    write_batch(pair_text_lines(pairs), path, batch_id, "text", ("bucket",), deal=deal)
 
 
-def write_kv_text(pairs: DataFrame, uri: str, batch_id: int | str) -> None:
+def write_kv_text(pairs: DataFrame, uri: str, batch_id: int | str, deal: bool = True) -> None:
     """Tab-separated key/value lines at any Hadoop file-system URI, one folder
     per time bucket."""
-    write_batch(pair_tab_lines(pairs), uri, batch_id, "text", ("bucket",))
+    write_batch(pair_tab_lines(pairs), uri, batch_id, "text", ("bucket",), deal=deal)
 
 
-def write_binary_batches(pairs: DataFrame, path: str, batch_id: int | str) -> None:
+def write_binary_batches(pairs: DataFrame, path: str, batch_id: int | str, deal: bool = True) -> None:
     """Typed Parquet files (self-describing, readable without a schema), one
     folder per time bucket so reads can prune by bucket."""
-    write_batch(pairs, path, batch_id, "parquet", ("bucket",))
+    write_batch(pairs, path, batch_id, "parquet", ("bucket",), deal=deal)
 
 
 def read_bucketed(spark: SparkSession, path: str, fmt: str = "text") -> DataFrame:

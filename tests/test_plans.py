@@ -47,3 +47,9 @@ def test_events_of_one_batch_are_not_shuffled_again(spark, tmp_path):
     kept = jobs.read_deduplicated(spark, str(tmp_path))
     assert sorted((r.record_id, r.n_deliveries) for r in kept.collect()) == [(n, 1 + (n < 5)) for n in range(20)]
     assert "LeftAnti" in _plan(kept)
+
+
+def test_requests_are_dealt_before_they_become_pairs(spark):
+    events = spark.range(20).selectExpr("id AS record_id", "timestamp_seconds(id) AS arrival_ts", "'a' AS source", "binary('x') AS body")
+    plan = _plan(jobs.dealt_pairs(jobs.requests_with_bucket(events)))
+    assert plan.index("Expand") < plan.index("Exchange hashpartitioning")
