@@ -80,16 +80,16 @@ def read_landed(spark: SparkSession, out: str, fmt: str = "parquet") -> DataFram
 
 
 def ingest_with_quarantine(events: DataFrame, parsed_out: str, rejected_out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Parse each micro-batch once and write the parsed rows and the rejected
-    lines to two tables; each delivery lands exactly once in one of them."""
+    """Write the parsed rows and the rejected lines of each micro-batch to two tables;
+    each delivery lands exactly once in one of them.
+
+    Each table is written straight from the events. Matching a line twice costs less than
+    keeping all parsed rows of a batch in memory for the second table."""
 
     def write(batch: DataFrame, batch_id: str) -> None:
-        classified = logs.log_with_status(batch).persist()
-        try:
-            sinks.write_batch(classified.where(F.col("status") == "parsed"), parsed_out, batch_id)
-            sinks.write_batch(classified.where(F.col("status") == "rejected"), rejected_out, batch_id)
-        finally:
-            classified.unpersist()
+        classified = logs.log_with_status(batch)
+        sinks.write_batch(classified.where(F.col("status") == "parsed"), parsed_out, batch_id)
+        sinks.write_batch(classified.where(F.col("status") == "rejected"), rejected_out, batch_id)
 
     return run_batches(events, write, checkpoint, trigger)
 

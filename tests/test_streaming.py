@@ -94,3 +94,14 @@ def test_dedup_table_keeps_each_event_once(spark, tmp_path):
     sj.dedup_job(event_stream(spark, landing), out, str(tmp_path / "replay"))  # all input once more
     again = sj.read_deduplicated(spark, out).drop("n_deliveries")
     assert sorted(map(str, again.collect())) == sorted(map(str, want.drop("n_deliveries").collect()))
+
+
+def test_quarantine_keeps_no_batch_in_memory(spark, tmp_path, monkeypatch):
+    events = spark.read.parquet(f"{data_dir('odd')}/log_events.parquet")
+    landing = str(tmp_path / "in")
+    events.write.parquet(landing)
+    plans = []
+    write = sinks.write_batch
+    monkeypatch.setattr(sinks, "write_batch", lambda df, *args: plans.append(df._jdf.queryExecution().executedPlan().toString()) or write(df, *args))
+    sj.ingest_with_quarantine(event_stream(spark, landing), str(tmp_path / "p"), str(tmp_path / "r"), str(tmp_path / "cp"))
+    assert plans and not any("InMemoryTableScan" in plan for plan in plans)
