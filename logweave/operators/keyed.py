@@ -49,15 +49,16 @@ def writes_from_parsed(parsed: DataFrame) -> DataFrame:
     ).select(*STORE_COLUMNS)
 
 
-def resolve(writes: DataFrame, key: tuple[str, ...] = KEY) -> DataFrame:
+def resolve(writes: DataFrame, key: tuple[str, ...] = KEY, columns: tuple[str, ...] = STORE_COLUMNS) -> DataFrame:
     """The current row of every key: its write with the greatest
     (write_time_us, record_id). One aggregation per key with map-side
-    combining; replaced versions and replayed copies disappear."""
-    rest = [c for c in STORE_COLUMNS if c not in key]
+    combining; replaced versions and replayed copies disappear. Only ``columns``, which
+    include the key, are shuffled and returned."""
+    rest = [c for c in columns if c not in key]
     newest = F.max_by(F.struct(*rest), F.struct("write_time_us", "record_id"))
     return writes.groupBy(*key).agg(newest.alias("_r")).select(
         *key, *[F.col(f"_r.{c}").alias(c) for c in rest]
-    ).select(*STORE_COLUMNS)
+    ).select(*columns)
 
 
 def write_time_ms(us: Column) -> Column:
@@ -155,9 +156,9 @@ def store_writes(spark: SparkSession, root: str) -> tuple[DataFrame, int, dict[s
     return spark.read.schema(schema).parquet(*paths, *tail), newest, last, bool(tail)
 
 
-def read_store(spark: SparkSession, root: str) -> DataFrame:
+def read_store(spark: SparkSession, root: str, columns: tuple[str, ...] = STORE_COLUMNS) -> DataFrame:
     """The current row of every key in the store at ``root``."""
-    return resolve(store_writes(spark, root)[0])
+    return resolve(store_writes(spark, root)[0], columns=columns)
 
 
 def compact_store(spark: SparkSession, root: str) -> DataFrame:

@@ -268,7 +268,8 @@ def latest_report_job(
     new_writes = spark.readStream.schema(schema).parquet(f"{store_root}/writes")
 
     def refresh(_batch: DataFrame, _batch_id: str) -> None:
-        report = keyed.latest_requests(keyed.read_store(spark, store_root), n)
+        current = keyed.read_store(spark, store_root, (*keyed.KEY, "write_time_us", "method"))
+        report = keyed.latest_requests(current, n)
         report.write.mode("overwrite").parquet(report_path)
 
     return run_batches(new_writes, refresh, checkpoint, trigger)

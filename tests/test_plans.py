@@ -53,3 +53,13 @@ def test_requests_are_dealt_before_they_become_pairs(spark):
     events = spark.range(20).selectExpr("id AS record_id", "timestamp_seconds(id) AS arrival_ts", "'a' AS source", "binary('x') AS body")
     plan = _plan(jobs.dealt_pairs(jobs.requests_with_bucket(events)))
     assert plan.index("Expand") < plan.index("Exchange hashpartitioning")
+
+
+def test_store_resolves_only_the_columns_asked_for(spark, tmp_path):
+    """The write is made up."""
+    write = ("10.0.0.1", "01/Jun/2025:00:00:00 +0000", 1, 1, "-", "-", "GET", "/page", "HTTP/1.1", "200", "5")
+    schema = ", ".join(f"{c} {'long' if c in ('record_id', 'write_time_us') else 'string'}" for c in keyed.STORE_COLUMNS)
+    keyed.seed_store(spark.createDataFrame([write], schema), str(tmp_path))
+    current = keyed.read_store(spark, str(tmp_path), (*keyed.KEY, "write_time_us", "method"))
+    assert [tuple(r) for r in current.collect()] == [(write[0], write[1], 1, "GET")]
+    assert "protocol" not in _plan(current)
