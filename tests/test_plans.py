@@ -56,6 +56,14 @@ def test_requests_are_dealt_before_they_become_pairs(spark):
     assert plan.index("Expand") < plan.index("Exchange hashpartitioning")
 
 
+def test_only_ids_of_events_are_shuffled(spark):
+    """The events are made up."""
+    events = spark.range(20).selectExpr("id AS record_id", "timestamp_seconds(id) AS arrival_ts", "'a' AS source", "binary('x') AS body")
+    kept = logs.redelivery_dedup(events.union(events.where("id < 5")))
+    assert sorted((r.record_id, r.n_deliveries) for r in kept.collect()) == [(n, 1 + (n < 5)) for n in range(20)]
+    assert "LeftAnti" in _plan(kept)
+
+
 def test_store_resolves_only_the_columns_asked_for(spark, tmp_path):
     """The write is made up."""
     write = ("10.0.0.1", "01/Jun/2025:00:00:00 +0000", 1, 1, "-", "-", "GET", "/page", "HTTP/1.1", "200", "5")
