@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from logweave.operators import graph, keyed, ranking, traffic
+from logweave.operators import graph, keyed, logs, ranking, traffic
 from logweave.streaming import jobs, sinks
 from logweave.streaming.collector import CollectorReader, collector_stream
 
@@ -50,6 +50,16 @@ def test_first_hour_of_a_client_is_corrected(spark, tmp_path):
     assert sinks.read_published(spark, f"{out}/quarantine").count() == 1
 
 
+def test_successes_in_a_row_open_no_runs(spark, monkeypatch):
+    kept = []
+    store = traffic.stored
+    monkeypatch.setattr(traffic, "stored", lambda df, name: kept.append(store(df, name)) or kept[-1])
+    rows = [event(n, n / 10, code=500 if 50 <= n < 54 else 200) for n in range(100)]
+    found = traffic.endpoint_outages(logs.log_parse(spark.createDataFrame(rows, EVENTS))).collect()
+    assert [(r.first_record_id, r.n_errors, r.n_clients) for r in found] == [(50, 4, 1)]
+    assert kept[0].count() == 2
+
+
 def test_last_write_is_strictly_before_the_request(spark):
     requests = traffic.distinct_requests(spark.createDataFrame([event(1, 0), event(2, 1), event(3, 500), event(4, 1, ip="10.0.0.2")], EVENTS))
     at = lambda minute: int((START + dt.timedelta(minutes=minute)).timestamp()) * 1_000_000
