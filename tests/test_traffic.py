@@ -95,6 +95,12 @@ def test_steps_cross_time_slots(spark):
     assert sorted(map(tuple, steps.collect())) == [("/a", "/b", 1), ("/b", "/a", 1)]
 
 
+def test_steps_shuffle_the_stored_visits_once(spark):
+    """Once by client and once by step."""
+    _, steps = traffic.page_steps(traffic.distinct_requests(spark.createDataFrame([event(1, 0), event(2, 1)], EVENTS)))
+    assert steps._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+
+
 def test_member_of_many_sets_is_dealt_over_tasks(spark):
     links = [(0, d, "Enrolled") for d in range(100, 140)] + [(1, 100, "enrolled"), (1, 101, "enrolled"), (2, 100, "teaches"), (2, 101, "enrolled")]
     edges = spark.createDataFrame(links, "src long, dst long, label string")
