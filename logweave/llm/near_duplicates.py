@@ -52,6 +52,8 @@ PARTS = 32  # parts in which the n-grams of a text are counted
 BATCH_BYTES = 8 << 20  # text sent to a Python worker at once
 BLOCK = 4096  # most texts in a block of a class
 COLUMNS = 1024  # n-grams by which texts are compared at once, which bounds the memory
+MAP_BITS = 32768  # bits of one bitmap, as bitmap_construct_agg makes them
+MAPS = 512  # most bitmaps that mark a set of ids, 2 MB in all
 
 
 def band_plan(threshold: float = 0.8, recall: float = 0.999, hashes: int = 160) -> tuple[int, int]:
@@ -111,6 +113,20 @@ def may_reach(most: Column, size_a: Column, size_b: Column, threshold: float) ->
     return most / F.greatest(F.lit(1), size_a + size_b - most) >= threshold
 
 
+def marked(docs: DataFrame, id_col: str, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose id is in ``ids`` (one column), and by chance a few others.
+
+    Each id sets one bit of a bitmap of fixed size, which every task gets. A join with
+    ``ids`` that follows then shuffles the texts that it needs instead of all."""
+    slot = lambda c: F.pmod(F.xxhash64(c), F.lit(MAPS * MAP_BITS))
+    maps = ids.select(slot(F.col(ids.columns[0])).alias("slot")).groupBy(F.floor(F.col("slot") / MAP_BITS).alias("__map"))
+    maps = maps.agg(F.bitmap_construct_agg(F.col("slot") % MAP_BITS).alias("__bits"))
+    at = slot(F.col(id_col))
+    byte = F.conv(F.hex(F.substring("__bits", (at % MAP_BITS / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = docs.join(F.broadcast(maps), F.floor(at / MAP_BITS) == F.col("__map"))
+    return found.where(F.get(F.array(*[byte.bitwiseAND(1 << bit) != 0 for bit in range(8)]), (at % 8).cast("int"))).select(*docs.columns)
+
+
 def verified(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, n: int, threshold: float) -> DataFrame:
     """The rows of ``pairs`` (a, b) whose texts are similar enough, with their
     similarity, from the full n-gram sets."""
@@ -128,9 +144,9 @@ def verified(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, n: i
             yield pd.Series(out, dtype=float)
 
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    first = pairs.join(texts, pairs.a == texts.id).select("a", "b", F.col("text").alias("text_a"))
+    first = pairs.join(marked(texts, "id", pairs.select("a")), F.col("a") == F.col("id")).select("a", "b", F.col("text").alias("text_a"))
     # Only texts that some pair needs are shuffled to meet the first ones.
-    seconds = texts.join(pairs.select("b"), F.col("id") == F.col("b"), "left_semi")
+    seconds = marked(texts, "id", pairs.select("b")).join(pairs.select("b"), F.col("id") == F.col("b"), "left_semi")
     both = first.join(seconds, first.b == seconds.id).select("a", "b", jaccard("text_a", "text").alias("similarity"))
     return both.where(F.col("similarity") >= threshold)
 
@@ -146,7 +162,8 @@ def shared_ngrams(texts: DataFrame, docs: DataFrame, id_col: str, text_col: str,
 
     # Stored, so that its size is known and decides whether it is broadcast.
     ids = stored(texts.groupBy("id").agg((F.count("*") == 1).alias("single")), "apart")
-    held = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(ids, "id")
+    held = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    held = marked(held, "id", ids.select("id")).join(ids, "id")
     held = held.select("id", "single", F.explode(grams("text")).alias("gram"))
     holders = held.groupBy("gram").agg(F.min("id").alias("id"), F.max("id").alias("last"), F.min("single").alias("single"))
     part = F.pmod("gram", F.lit(PARTS))
@@ -237,7 +254,7 @@ def link_counts(texts: DataFrame, docs: DataFrame, id_col: str, text_col: str, n
     classes = stored(texts.groupBy("class_id").agg(count.alias("n"), blocks.cast("int").alias("blocks")).where("n > 1").drop("n"), "class-blocks")
     members = texts.join(classes, "class_id").withColumn("block", F.pmod(F.xxhash64("words_key"), "blocks").cast("int"))
     members = stored(members.select("id", "words_key", "size", "class_id", "blocks", "block"), "class-members")
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    rows = marked(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "id", members.select("id"))
     large = classes.where("blocks > 1").select(F.col("class_id").alias("id"))
     common = stored(rows.join(large, "id").groupBy(F.col("id").alias("class_id")).agg(F.min("text").alias("common")), "common-texts")
 

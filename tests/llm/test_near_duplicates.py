@@ -2,7 +2,7 @@
 
 import random
 
-from logweave.llm.near_duplicates import band_plan, near_duplicates
+from logweave.llm.near_duplicates import band_plan, marked, near_duplicates
 
 SCHEMA = "doc_id long, text string, class_id string"
 
@@ -122,3 +122,11 @@ def test_nulls_repeats_and_empty_table(spark):
 def test_band_plan_reaches_its_recall():
     bands, rows = band_plan(0.8, 0.999, 160)
     assert bands * rows <= 160 and 1 - (1 - 0.8**rows) ** bands >= 0.999
+
+
+def test_marked_rows_hold_all_ids_and_few_others(spark):
+    docs = spark.range(-5000, 45000).selectExpr("id AS doc_id", "'x' AS text")
+    wanted = {r.id for r in spark.range(-5000, 45000, 37).collect()}
+    found = [r.doc_id for r in marked(docs, "doc_id", spark.range(-5000, 45000, 37)).collect()]
+    assert wanted <= set(found) and len(found) == len(set(found)) < len(wanted) + 50
+    assert marked(docs, "doc_id", spark.range(0)).count() == 0
