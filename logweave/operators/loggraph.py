@@ -96,8 +96,9 @@ def stored_graph(parsed: DataFrame, length_s: float = LENGTH_S, slide_s: float =
     """(vertices, edges) of every window, read from one table in the shared work folder.
 
     Every leaf has exactly one edge, so the table has a row per leaf with its name, its hub
-    and the label of the edge. The log is parsed and written once; hubs are the distinct
-    sources of the edges."""
+    and the label of the edge. A leaf looks the same in each window that holds it, so it is
+    written once with its arrival time and put into its windows when it is read. Hubs are
+    the distinct sources of the edges."""
     leaf = F.explode(
         F.array(
             *[
@@ -106,8 +107,9 @@ def stored_graph(parsed: DataFrame, length_s: float = LENGTH_S, slide_s: float =
             ]
         )
     )
-    win = windowed_records(parsed, length_s, slide_s)
-    leaves = stored(win.select("window_start", "window_end", _hub_id(F.col("ip")).alias("src"), leaf.alias("_l")).select("window_start", "window_end", "src", "_l.*"), "graph-leaves")
+    leaves = stored(parsed.select("arrival_ts", _hub_id(F.col("ip")).alias("src"), leaf.alias("_l")).select("arrival_ts", "src", "_l.*"), "graph-leaves")
+    w = sliding(F.col("arrival_ts"), length_s, slide_s)
+    leaves = leaves.select(w.start.alias("window_start"), w.end.alias("window_end"), "src", "dst", "label", "attr")
     hub_rows = leaves.where(F.col("label") == LEAVES[0][2]).select("window_start", "window_end", F.col("src").alias("vertex_id")).distinct()
     hub_rows = hub_rows.withColumn("attr", F.concat(F.lit(HUB_PREFIX), F.expr("substring(vertex_id, 4)")))
     return hub_rows.union(leaves.select("window_start", "window_end", "dst", "attr")), leaves.drop("attr")
@@ -135,9 +137,13 @@ def triplets(parsed: DataFrame, length_s: float = LENGTH_S, slide_s: float = SLI
 
 def counts(parsed: DataFrame, length_s: float = LENGTH_S, slide_s: float = SLIDE_S) -> DataFrame:
     """n_vertices = d + 4n and n_edges = 4n per window, n records from d addresses."""
-    c = window_ip_counts(parsed, length_s, slide_s)
+    return graph_sizes(window_ip_counts(parsed, length_s, slide_s))
+
+
+def graph_sizes(clients: DataFrame) -> DataFrame:
+    """:func:`counts` from the number of records and addresses per window (n, n_ips)."""
     k = len(LEAVES)
-    return c.select(
+    return clients.select(
         "window_start",
         "window_end",
         (F.col("n_ips") + F.lit(k) * F.col("n")).cast("bigint").alias("n_vertices"),

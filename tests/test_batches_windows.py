@@ -71,6 +71,8 @@ def test_stored_graph_keeps_edges_with_their_vertices(spark):
     ends = links.collect()
     assert len(ids) == 14 + 18 + 10 + 5 and len(ends) == 12 + 16 + 8 + 4
     assert all({(e.window_start, e.src), (e.window_start, e.dst)} <= ids for e in ends)
+    # A leaf is written once, however many windows hold it.
+    assert spark.read.parquet(*links.inputFiles()).count() == 4 * _parsed(spark).count()
 
 
 def test_reduce_group_and_top(spark):
