@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from logweave.llm import bpe, decontamination, near_duplicates, quality
 from logweave.llm.queries import table
-from logweave.session import stored
+from logweave.session import small_batches, stored
+
+BATCH_BYTES = 1 << 20  # text sent to the encoder at once
 
 
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -42,9 +44,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document and whether they decode to its text. Null texts have
-    no tokens; repeated rows are encoded each."""
+    no tokens; repeated rows are encoded each. Texts go to the encoder in small batches,
+    which bounds the memory that they take there and on the way."""
     encoded = bpe.encode_documents(docs, bpe.read_vocabulary())
-    return encoded.select("doc_id", "token_ids", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "intact")
+    encoded = encoded.select("doc_id", "token_ids", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "intact")
+    with small_batches(spark, BATCH_BYTES):
+        return stored(encoded, "tokens")
 
 
 STAGES = [

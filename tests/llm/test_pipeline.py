@@ -3,6 +3,7 @@
 import random
 
 import corpus_pipeline
+from logweave.llm import bpe
 
 
 def test_stages_drop_what_they_should(spark, tmp_path):
@@ -20,3 +21,14 @@ def test_stages_drop_what_they_should(spark, tmp_path):
     out = corpus_pipeline.run(spark, folder).collect()
     assert {r.doc_id for r in out} == set(range(200))
     assert all(r.intact and r.n_tokens > 0 for r in out)
+
+
+def test_encoder_gets_small_batches(spark, monkeypatch, tmp_path):
+    def sizes(docs, vocabulary):
+        count = lambda batches: (b.select(["doc_id"]).append_column("token_ids", b["token_ids"]).append_column("intact", b["intact"]) for b in batches if b.nbytes < 2 * corpus_pipeline.BATCH_BYTES)
+        rows = docs.selectExpr("doc_id", "binary(text) AS token_ids", "true AS intact")
+        return rows.mapInArrow(count, "doc_id long, token_ids binary, intact boolean")
+
+    monkeypatch.setattr(bpe, "encode_documents", sizes)
+    docs = spark.range(0, 4000, 1, 1).selectExpr("id AS doc_id", "repeat('x', 2000) AS text")
+    assert corpus_pipeline.encode_texts(spark, docs, str(tmp_path)).count() == 4000
