client_session_job: find most visits in one shuffle

Symptom: Each run of the report wrote a row per client, half hour and URL, read that table twice and shuffled nearly all of it four more times.
Evidence: Stage counters on 2.01 million events over three runs: 33.1 million rows read, 1,096 MB shuffled. Half of that came after the requests had been parsed and grouped.
Fix: Visits are found within slots of eight pauses. A visit away from the edge of its slot is whole there and becomes one row; only parts near an edge keep a row per URL and are joined.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2062 -> 1755 s, shuffle 11.50 -> 4.85 GB, spill 0.00 -> 0.00 GB, read 12.21 -> 11.44 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 9714 -> 8157 s, shuffle 70.75 -> 29.34 GB, spill 0.95 -> 0.95 GB, read 73.85 -> 68.90 GB, longest task 19 -> 24 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1930 -> 1856 s, shuffle 11.50 -> 4.85 GB, spill 0.00 -> 0.00 GB, read 12.21 -> 11.44 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -85,13 +85,14 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, *folders_by: str) -> DataFrame:
     """Write ``df`` once to a new table under ``spark.checkpoint.dir`` and read it
     back. What follows neither recomputes it nor depends on the executors that
-    made it, and its size is known."""
+    made it, and its size is known. A filter on the columns ``folders_by`` reads only the
+    rows that it keeps."""
     ensure_checkpoint_dir(df.sparkSession)
     path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.partitionBy(*folders_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

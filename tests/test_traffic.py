@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from logweave.operators import graph, keyed, logs, ranking, traffic
 from logweave.streaming import jobs, sinks
@@ -39,6 +40,19 @@ def test_pause_of_exactly_the_gap_opens_a_visit(spark):
     assert sorted(r.n_requests for r in found.collect()) == [1, 2, 2]
 
 
+def test_only_visits_near_the_edge_of_a_slot_are_joined(spark, monkeypatch):
+    """Slots end every four hours. The second visit goes on beyond one, the third comes close."""
+    kept = []
+    store = traffic.stored
+    monkeypatch.setattr(traffic, "stored", lambda df, *names: kept.append(store(df, *names)) or kept[-1])
+    rows = [event(n, 60 + n, request=f"/{n}") for n in range(9)]
+    rows += [event(10, 230, request="/a", code=404), event(11, 245, request="/b"), event(12, 250, request="/a"), event(13, 460)]
+    requests = logs.log_parse(spark.createDataFrame([*rows, event(13, 460), event(20, 60, ip="nobody")], EVENTS))
+    found = traffic.client_sessions(requests.withColumn("ip", F.expr("nullif(ip, 'nobody')"))).orderBy("session_start").collect()
+    assert [(r.n_requests, r.n_urls, r.entry_request, r.exit_request, r.n_errors) for r in found] == [(9, 9, "/0", "/8", 0), (3, 2, "/a", "/a", 1), (2, 1, "/a", "/a", 0)]
+    assert (kept[0].where("NOT open").count(), kept[0].where("open").count()) == (1, 4)
+
+
 def test_first_hour_of_a_client_is_corrected(spark, tmp_path):
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
     reports = []
