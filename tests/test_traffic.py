@@ -74,6 +74,17 @@ def test_successes_in_a_row_open_no_runs(spark, monkeypatch):
     assert kept[0].count() == 2
 
 
+def test_outages_are_put_in_order_once(spark):
+    """An outage that goes on for hours, one that is too short and one without an endpoint."""
+    rows = [event(n, 50 * n, ip=f"10.0.0.{n % 2}", code=503) for n in range(4)] + [event(4, 400), event(5, 401, code=500), event(6, 402)]
+    rows += [event(n, n, request="/none", code=500) for n in range(10, 14)]
+    requests = logs.log_parse(spark.createDataFrame([*rows, event(3, 150, ip="10.0.0.1", code=503)], EVENTS))
+    found = traffic.endpoint_outages(requests.withColumn("request", F.expr("nullif(request, '/none')")))
+    assert "Window" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [(r.first_record_id, r.endpoint, r.n_errors, r.n_clients) for r in found.collect()] == [(0, "/a", 5, 2)]
+    assert found.where(F.col("recovered_at") == F.lit(START + dt.timedelta(minutes=400))).count() == 1
+
+
 def test_last_write_is_strictly_before_the_request(spark):
     requests = traffic.distinct_requests(spark.createDataFrame([event(1, 0), event(2, 1), event(3, 500), event(4, 1, ip="10.0.0.2")], EVENTS))
     at = lambda minute: int((START + dt.timedelta(minutes=minute)).timestamp()) * 1_000_000
